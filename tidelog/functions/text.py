@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +34,19 @@ def strip_controls(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for empty or all-white-space text (JSON white space after control removal)."""
     return F.trim(text) == ""
+
+
+
+@F.pandas_udf("string")
+def _fold_names(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower())
+
+
+def fold_name(name: Column) -> Column:
+    """Name folded for spelling comparison: Unicode white space trimmed at both
+    ends, NFC-normalised, lower-cased by Unicode rules.
+
+    Spark has no Unicode normalisation function, so this is a vectorised pandas
+    UDF; callers apply it to distinct names (after aggregating), not to every row.
+    """
+    return _fold_names(name)
