@@ -118,3 +118,20 @@ def usable_anomaly(value: Column) -> Column:
 def to_json_text(v: Column) -> Column:
     """Compact JSON text of a variant (null stays null)."""
     return F.to_json(v)
+
+
+# Appended after the text when checking it holds exactly one JSON value; the
+# parser stops after the first complete value, so text after the value would
+# otherwise go unnoticed. The marker is a JSON string with an escaped control
+# character, which ordinary text does not contain.
+_END_MARKER = '"\\u0001end-of-value\\u0001"'
+
+
+def strict_json(text: Column) -> Column:
+    """The JSON value of ``text`` as VARIANT when ``text`` is exactly one JSON value
+    with only white space around it; null for empty text, cut-off JSON or
+    anything after the value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.lit(_END_MARKER), F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    marker_ok = F.try_variant_get(wrapped, "$[1]", "string") == "\u0001end-of-value\u0001"
+    return F.when((F.size(items) == 2) & marker_ok, F.try_variant_get(wrapped, "$[0]", "variant"))

@@ -51,3 +51,28 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out:
     pos = F.col("_before") + F.col("_mid") - F.col("_first") + 1
     return joined.withColumn(out, pos.cast("bigint")).drop("_pid", "_mid", "_cnt", "_first", "_before")
 
+
+
+def last_before(df: DataFrame, group: Sequence[str], pos: str, value: str, out: str,
+                inclusive: bool = False, block: int = 100_000) -> DataFrame:
+    """Adds ``out`` = the last non-null ``value`` among rows of the same group with a
+    smaller ``pos`` (or equal, when ``inclusive``); ``pos`` must be the dense
+    1..n numbering from :func:`positions`.
+
+    The group's sequence is cut into blocks of ``block`` positions: a window runs
+    per (group, block), so no window partition exceeds ``block`` rows, and the
+    value carried into each block comes from a running ``last`` over a per-block
+    summary that has one row per block.
+    """
+    group = list(group)
+    blocked = df.withColumn("_blk", F.floor((F.col(pos) - 1) / block))
+    upper = 0 if inclusive else -1
+    w_in = Window.partitionBy(*group, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, upper)
+    local = blocked.withColumn("_local", F.last(value, ignorenulls=True).over(w_in))
+    summary = blocked.groupBy(*group, "_blk").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(pos))).alias("_blk_last")
+    )
+    w_blk = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*group, "_blk", F.last("_blk_last", ignorenulls=True).over(w_blk).alias("_carry"))
+    joined = local.join(carry, [*group, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_blk", "_local", "_carry")

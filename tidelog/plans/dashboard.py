@@ -13,7 +13,7 @@ from ..sources import read_live_messages
 def message_class(payload: Column) -> Column:
     """Why a feed message is accepted or rejected, first rule that applies:
     not_json, not_object, error_status, other_status, bad_total, valid."""
-    v = F.try_parse_json(payload)
+    v = J.strict_json(payload)
     status = J.as_string(J.member(v, "$.status"))
     total = J.as_number(J.member(v, "$.total_order_count"))
     return (
@@ -28,7 +28,7 @@ def message_class(payload: Column) -> Column:
 
 def message_total(payload: Column) -> Column:
     """The message's total as a whole number (12.0 gives 12)."""
-    return J.as_number(J.member(F.try_parse_json(payload), "$.total_order_count")).cast("bigint")
+    return J.as_number(J.member(J.strict_json(payload), "$.total_order_count")).cast("bigint")
 
 
 def classified(messages: DataFrame) -> DataFrame:
