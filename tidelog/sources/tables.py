@@ -31,13 +31,26 @@ def read_records(spark: SparkSession, root: str, topic: str | None = None) -> Da
     return df
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def _stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int) -> DataFrame:
+    """A table as a file stream: its folder of part files, or (for a table stored
+    as one file) the root folder filtered to that file name."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(root, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 def stream_records(spark: SparkSession, root: str, topic: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """The record log read as a stream of Parquet files."""
-    df = (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(root, "topic_records"))
-    )
+    df = _stream_table(spark, root, "topic_records", RECORD_SCHEMA, files_per_trigger)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
@@ -52,11 +65,7 @@ def read_live_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_live_messages(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(LIVE_MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table_path(root, "live_messages"))
-    )
+    return _stream_table(spark, root, "live_messages", LIVE_MESSAGE_SCHEMA, files_per_trigger)
 
 
 def read_offset_commits(spark: SparkSession, root: str) -> DataFrame:
