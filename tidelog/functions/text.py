@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The C0 control characters U+0000-U+001F and DEL (U+007F): deleted by the clean read.
 CONTROL_CHARACTERS = "".join(chr(c) for c in range(0x20)) + "\x7f"
@@ -37,7 +38,7 @@ def is_blank(text: Column) -> Column:
 
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_names(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower())
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonvalues as J
 from ..functions import text as T
 from ..functions import timeconv as TC
-from ..functions.framing import unframe
+from ..functions.framing import with_unframed
 from ..schemas import ENVELOPE_MEMBERS, UNPARSED_COLUMN, envelope_schema
 
 JSON_OPTIONS = {
@@ -45,19 +45,18 @@ def with_text(records: DataFrame, read: str = "clean") -> DataFrame:
         return records.withColumn("text", T.scrub(T.utf8_text(F.col("value"))))
     if read != "clean":
         raise ValueError(f"unknown read {read!r}")
-    framed = records.withColumn("_frame", unframe(F.col("value")))
-    return framed.select(
-        "*",
-        F.col("_frame.framed").alias("framed"),
-        F.col("_frame.schema_id").alias("schema_id"),
-        T.strip_controls(T.utf8_text(F.col("_frame.body"))).alias("text"),
-    ).drop("_frame")
+    framed = with_unframed(records, body="_body")
+    return framed.withColumn("text", T.strip_controls(T.utf8_text(F.col("_body")))).drop("_body")
 
 
 def parse_text(df: DataFrame, members: Iterable[str] = ENVELOPE_MEMBERS) -> DataFrame:
     """Adds ``ev`` (struct of VARIANT members) and ``parse_state``."""
     members = tuple(members)
-    parsed = df.withColumn("_env", F.from_json(F.col("text"), envelope_schema(members), JSON_OPTIONS))
+    # The parse runs inside a one-element explode: filters on parsed fields cannot
+    # be pushed below a generator, so the optimizer does not copy the parse into
+    # pushed-down predicates and every record is parsed exactly once.
+    env = F.from_json(F.col("text"), envelope_schema(members), JSON_OPTIONS)
+    parsed = df.select("*", F.explode(F.array(env)).alias("_env"))
     state = (
         F.when(F.col("value").isNull(), TOMBSTONE)
         .when(F.col("_env").isNull() | T.is_blank(F.col("text")), EMPTY)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonvalues as J
 from ..functions import text as T
 from ..functions import timeconv as TC
-from ..functions.framing import unframe
+from ..functions.framing import with_unframed
 from ..operators import events as E
 from ..schemas import SALES_TOPIC
 from ..sources import read_records, read_registry
@@ -24,8 +24,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 def unframe_view(records: DataFrame) -> DataFrame:
     """Per record: schema id and body of a framed value; unframed values pass unchanged."""
-    f = records.select(*RECORD_ID, unframe(F.col("value")).alias("f"))
-    return f.select(*RECORD_ID, F.col("f.schema_id").alias("schema_id"), F.col("f.body").alias("body"))
+    return with_unframed(records.select(*RECORD_ID, "value")).select(*RECORD_ID, "schema_id", "body")
 
 
 def unframe_records(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +39,7 @@ def schema_usage_view(records: DataFrame, registry: DataFrame) -> DataFrame:
     runs on a handful of rows.
     """
     counts = (
-        records.select("topic", unframe(F.col("value")).schema_id.alias("schema_id"))
+        with_unframed(records.select("topic", "value"))
         .groupBy("topic", "schema_id")
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
