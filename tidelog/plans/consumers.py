@@ -90,3 +90,53 @@ def next_commits(read: DataFrame, group: str) -> DataFrame:
         F.lit(group).alias("group_id"), *PARTITION_ID, "committed_offset",
         F.current_timestamp().alias("commit_ts"), F.lit(None).cast("string").alias("metadata"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the plain tables (DuckDB dialect).
+
+CONSUMER_LAG_SQL = """
+WITH latest AS (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                 ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets
+), ends AS (
+    SELECT topic, "partition", max("offset") + 1 AS end_offset
+    FROM topic_records
+    GROUP BY topic, "partition"
+)
+SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.commit_ts AS last_commit_ts,
+       coalesce(e.end_offset, 0) AS end_offset,
+       coalesce(e.end_offset, 0) - l.committed_offset AS lag
+FROM latest l LEFT JOIN ends e ON l.topic = e.topic AND l."partition" = e."partition"
+WHERE l.rn = 1
+"""
+
+COMMIT_REWINDS_SQL = """
+WITH d AS (
+    SELECT DISTINCT group_id, topic, "partition", commit_ts, committed_offset
+    FROM consumer_offsets
+), prev AS (
+    SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                          ORDER BY commit_ts, committed_offset) AS previous_offset
+    FROM d
+)
+SELECT group_id, topic, "partition", commit_ts, committed_offset, previous_offset,
+       previous_offset - committed_offset AS records_replayed
+FROM prev
+WHERE committed_offset < previous_offset
+"""
+
+RESUME_FROM_ARCHIVE_SINK_SQL = """
+WITH latest AS (
+    SELECT topic, "partition", committed_offset,
+           row_number() OVER (PARTITION BY topic, "partition"
+                              ORDER BY commit_ts DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets
+    WHERE group_id = 'archive-sink'
+)
+SELECT r.key, r.value, r.topic, r."partition", r."offset", r."timestamp", r."timestampType"
+FROM topic_records r
+LEFT JOIN latest l ON r.topic = l.topic AND r."partition" = l."partition" AND l.rn = 1
+WHERE l.committed_offset IS NULL OR r."offset" >= l.committed_offset
+"""

@@ -70,3 +70,35 @@ def connection_totals_view(messages: DataFrame) -> DataFrame:
         "conn_id", F.col("_last.total").alias("total_order_count"),
         F.col("_last.received_at").alias("last_received_at"), "valid_messages",
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the plain table (DuckDB dialect; its JSON
+# reader accepts exactly one JSON value with white space around).
+
+_MESSAGE_CLASS_SQL = """
+CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'not_json'
+     WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
+     WHEN json_type(payload, '$.status') = 'VARCHAR' AND payload->>'$.status' = 'error' THEN 'error_status'
+     WHEN coalesce(json_type(payload, '$.status') <> 'VARCHAR' OR payload->>'$.status' <> 'success', true)
+          THEN 'other_status'
+     WHEN coalesce(json_type(payload, '$.total_order_count') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'), true)
+          THEN 'bad_total'
+     ELSE 'valid' END
+"""
+
+LIVE_MESSAGE_QUALITY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM live_messages)
+SELECT conn_id, {_MESSAGE_CLASS_SQL} AS msg_class,
+       count(*) AS messages, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM d
+GROUP BY ALL
+"""
+
+LATEST_VALID_TOTAL_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM live_messages),
+valid AS (SELECT * FROM d WHERE {_MESSAGE_CLASS_SQL} = 'valid')
+SELECT CAST(arg_max(CAST(json_extract(payload, '$.total_order_count') AS DOUBLE), (received_at, msg_id)) AS BIGINT)
+       AS total_order_count
+FROM valid
+"""

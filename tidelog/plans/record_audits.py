@@ -288,3 +288,89 @@ def scrub_losses_view(records: DataFrame) -> DataFrame:
 def scrub_parse_losses(spark: SparkSession, root: str) -> DataFrame:
     """Records the scrub-then-parse path loses but a frame-aware read recovers."""
     return scrub_losses_view(read_records(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL over the plain tables (DuckDB dialect), used to
+# cross-check the DataFrame plans.
+
+OFFSET_AUDIT_SQL = """
+SELECT topic, "partition",
+       count(*) AS row_count,
+       count(DISTINCT "offset") AS distinct_offsets,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) - count(DISTINCT "offset") AS repeated_rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp
+FROM topic_records
+GROUP BY topic, "partition"
+"""
+
+EXACT_DUPLICATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset",
+       count(*) AS copies,
+       count(DISTINCT coalesce(hex(key), '~') || '|' || coalesce(hex(value), '~') || '|' ||
+             coalesce(CAST(epoch_us("timestamp") AS VARCHAR), '~') || '|' ||
+             coalesce(CAST("timestampType" AS VARCHAR), '~')) = 1 AS same_content
+FROM topic_records
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+RECORD_SIZE_HISTOGRAM_SQL = """
+WITH sized AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, octet_length(value) AS size
+    FROM topic_records
+), pow AS (
+    SELECT topic, size,
+           CASE WHEN size > 0 THEN CAST(pow(2, floor(log2(size))) AS BIGINT) END AS p
+    FROM sized
+), bucketed AS (
+    SELECT topic, size,
+           CASE WHEN size IS NULL THEN NULL
+                WHEN size = 0 THEN 0
+                WHEN p * 2 <= size THEN p * 2
+                WHEN p > size THEN p // 2
+                ELSE p END AS bucket_low
+    FROM pow
+)
+SELECT topic, bucket_low,
+       count(*) AS records,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes,
+       max(size) AS max_bytes
+FROM bucketed
+GROUP BY topic, bucket_low
+"""
+
+TOPIC_THROUGHPUT_HOURLY_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") *
+    FROM topic_records
+)
+SELECT topic,
+       make_timestamp(CAST(floor(epoch_us("timestamp") / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+       count(*) AS records,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       count(DISTINCT "partition") AS partitions
+FROM d
+GROUP BY ALL
+"""
+
+COMPACTED_TOPIC_VIEW_SQL = """
+WITH d AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") *
+    FROM topic_records
+    WHERE key IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+    FROM d
+)
+SELECT topic, "partition", key, "offset", value, "timestamp"
+FROM ranked
+WHERE rn = 1 AND value IS NOT NULL
+"""
