@@ -9,8 +9,9 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_climate_readings_needs_no_shuffle(spark, small_root):
-    assert "Exchange" not in plan(endpoints.climate_readings(spark, small_root))
+def test_climate_readings_needs_no_keyed_shuffle(spark, small_root):
+    p = plan(endpoints.climate_readings(spark, small_root))
+    assert "hashpartitioning" not in p and "rangepartitioning" not in p
 
 
 def test_latest_sales_is_a_top_n(spark, small_root):

@@ -1,10 +1,15 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among a vertex and its neighbours (min-label propagation). Every round is a
-join plus an aggregate; the labels are checkpointed after each round so the
-lineage stays one round deep and a lost executor recomputes one round only.
-The loop ends when no label changes, after at most (graph diameter + 1) rounds.
+Each round does one step of min-label propagation (every vertex takes the
+smallest label among itself and its neighbours) followed by pointer jumping
+(every vertex takes its label's label), so labels travel along paths in
+doubling steps and the loop needs about log2(diameter) rounds rather than one
+round per hop. Labels are checkpointed after each round: lineage stays one
+round deep and a lost executor recomputes one round only. The labels of
+each round are written as a table below the session's checkpoint folder and
+read back, so the next round is planned with the measured size of the labels
+rather than an estimate compounded over rounds. The loop ends when no label
+changes.
 """
 
 from __future__ import annotations
@@ -12,27 +17,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import work_dir
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where ``component``
     is the smallest id in the vertex's component. Ids must be orderable (a struct
     works); edges are used in both directions."""
-    checkpoint_root(vertices.sparkSession)
+    spark = vertices.sparkSession
+    folder = work_dir(spark, "connected_components")
+
+    def materialize(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct(), "labels-0")
+    for round_no in range(1, max_rounds + 1):
+        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "component")
+        hop = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
+        parent = hop.select(F.col("id").alias("component"), F.col("component").alias("_jump"))
+        jumped = hop.join(parent, "component", "left").select(
+            "id", F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component")
         )
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        merged = merged.checkpoint(eager=True)
-        changed = merged.join(labels.withColumnRenamed("component", "_old"), "id").where(
+        jumped = materialize(jumped, f"labels-{round_no}")
+        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id").where(
             F.col("component") != F.col("_old")
         ).limit(1).count()
-        labels = merged
+        labels = jumped
         if changed == 0:
             break
     return labels

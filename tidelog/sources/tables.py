@@ -23,12 +23,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_records(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Redistributes a scan that yields fewer splits than ``min_partitions``
+    (default: the session's parallelism) so that parsing runs on every core.
+
+    A large log is stored as many files and row groups and already scans in
+    enough splits, so this only changes plans for small inputs (like Kafka's
+    ``minPartitions``).
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
+def read_records(spark: SparkSession, root: str, topic: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Bounded read of the record log, optionally of one topic."""
     df = spark.read.schema(RECORD_SCHEMA).parquet(table_path(root, "topic_records"))
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return df
+    return spread(df, min_partitions)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -57,7 +71,7 @@ def stream_records(spark: SparkSession, root: str, topic: str | None = None, fil
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path(root, "collection_snapshot"))
+    return spread(spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path(root, "collection_snapshot")))
 
 
 def read_live_messages(spark: SparkSession, root: str) -> DataFrame:
