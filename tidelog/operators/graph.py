@@ -1,15 +1,19 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Each round does one step of min-label propagation (every vertex takes the
-smallest label among itself and its neighbours) followed by pointer jumping
-(every vertex takes its label's label), so labels travel along paths in
-doubling steps and the loop needs about log2(diameter) rounds rather than one
-round per hop. Labels are checkpointed after each round: lineage stays one
-round deep and a lost executor recomputes one round only. The labels of
-each round are written as a table below the session's checkpoint folder and
-read back, so the next round is planned with the measured size of the labels
-rather than an estimate compounded over rounds. The loop ends when no label
-changes.
+Uses the alternating large-star / small-star rewriting of the edge set
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014):
+
+* large-star: every vertex u links each larger neighbour to the smallest
+  vertex among u and its neighbours;
+* small-star: every vertex u links itself and each smaller neighbour to the
+  smallest of them.
+
+Both steps keep the components and shrink their diameter, so after a
+logarithmic number of rounds each component is a star around its smallest
+vertex. Every step is a group-by and a join over the edge list; its result is
+written as a table below the session's checkpoint folder and read back, which
+cuts lineage (a lost executor recomputes one step) and lets the next step be
+planned with the measured size of the edges.
 """
 
 from __future__ import annotations
@@ -20,33 +24,50 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    flipped = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select("src", "dst").union(flipped).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy("src").agg(F.min("dst").alias("_m")).select("src", F.least("src", "_m").alias("_m"))
+    out = edges.join(low, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    return _both_ways(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lower = edges.where(F.col("dst") < F.col("src"))
+    low = lower.groupBy("src").agg(F.min("dst").alias("_m"))
+    linked = lower.join(low, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    centre = low.select("src", F.col("_m").alias("dst"))
+    upper = edges.where(F.col("dst") > F.col("src")).join(low, "src", "left_anti")
+    return _both_ways(linked.union(centre).union(upper.select("src", "dst")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where ``component``
     is the smallest id in the vertex's component. Ids must be orderable (a struct
     works); edges are used in both directions."""
     spark = vertices.sparkSession
     folder = work_dir(spark, "connected_components")
+    step = 0
 
-    def materialize(df: DataFrame, name: str) -> DataFrame:
-        path = f"{folder}/{name}"
+    def materialize(df: DataFrame) -> DataFrame:
+        nonlocal step
+        step += 1
+        path = f"{folder}/edges-{step}"
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "edges")
-    labels = materialize(vertices.select("id", F.col("id").alias("component")).distinct(), "labels-0")
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "component")
-        hop = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        parent = hop.select(F.col("id").alias("component"), F.col("component").alias("_jump"))
-        jumped = hop.join(parent, "component", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_jump"), F.col("component"))).alias("component")
-        )
-        jumped = materialize(jumped, f"labels-{round_no}")
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    current = materialize(_both_ways(edges))
+    for _ in range(max_rounds):
+        after = materialize(_small_star(materialize(_large_star(current))))
+        unchanged = after.exceptAll(current).limit(1).count() == 0 and current.exceptAll(after).limit(1).count() == 0
+        current = after
+        if unchanged:
             break
-    return labels
+    centre = current.groupBy("src").agg(F.min("dst").alias("_m")).select(
+        F.col("src").alias("id"), F.least("src", "_m").alias("component")
+    )
+    ids = vertices.select("id").distinct()
+    return ids.join(centre, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
