@@ -2,7 +2,7 @@
 
 Two reads of a record value exist:
 
-* the **reference read** (``read="scrub"``): the value's text with every
+* the **scrub read** (``read="scrub"``): the value's text with every
   character outside printable ASCII deleted, then parsed. This is what the
   original dashboard endpoints do; framing bytes that happen to be printable
   survive and spoil the parse, and raw non-ASCII letters are lost.
