@@ -187,11 +187,12 @@ def current_state_view(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     whole = F.col("op").isin("insert", "replace") & has_doc | ((F.col("op") == "update") & has_doc) | (F.col("op") == "delete")
     order = F.struct("t", F.coalesce("i", F.lit(-(2**62))).alias("i"), "offset", "partition")
     ev = ev.withColumn("_order", order)
-    anchors = ev.where(whole).groupBy(*key).agg(
-        F.max_by(F.struct(F.col("op"), _as_object_map(F.col("doc")).alias("state"), F.col("t")), F.col("_order")).alias("_anchor"),
-        F.max("_order").alias("_anchor_order"),
+    anchor_order = F.when(whole, F.col("_order"))
+    per_doc = ev.groupBy(*key).agg(
+        F.max_by(F.struct(F.col("op"), _as_object_map(F.col("doc")).alias("state"), F.col("t")), anchor_order).alias("_anchor"),
+        F.max(anchor_order).alias("_anchor_order"),
+        F.max_by("t", "_order").alias("last_t"),
     )
-    last_event = ev.groupBy(*key).agg(F.max_by("t", "_order").alias("last_t"), F.max("_order").alias("_last_order"))
     patches = ev.where((F.col("op") == "update") & ~has_doc).select(
         *key, "_order",
         F.explode(F.concat(
@@ -208,7 +209,7 @@ def current_state_view(records: DataFrame, snapshot: DataFrame) -> DataFrame:
             ),
         )).alias("p"),
     )
-    docs = export.join(anchors, key, "full").join(last_event, key, "left")
+    docs = export.join(per_doc, key, "full")
     late_patches = patches.join(docs.select(*key, "_anchor_order"), key, "left").where(
         F.col("_anchor_order").isNull() | (F.col("_order") > F.col("_anchor_order"))
     )
