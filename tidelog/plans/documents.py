@@ -165,7 +165,7 @@ def _as_object_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def current_state_view(records: DataFrame, snapshot: DataFrame) -> DataFrame:
+def current_state_view(records: DataFrame, snapshot: DataFrame, keep_as_of: bool = False) -> DataFrame:
     """Every document's current state: its export row brought forward by the log.
 
     Per document, the last event that replaces the whole document (insert,
@@ -229,7 +229,10 @@ def current_state_view(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     added = F.transform_values(F.map_filter(patch, lambda k, v: ~v["removed"]), lambda k, v: v["value"])
     state = F.when(F.col("_base").isNotNull(), F.map_concat(kept, added))
     out = merged.withColumn("_state", state).where(F.col("_state").isNotNull())
-    return out.select(*key, F.to_json("_state").alias("doc_json"), "last_t")
+    cols = [*key, F.to_json("_state").alias("doc_json"), "last_t"]
+    if keep_as_of:
+        cols.append(F.coalesce(F.col("last_t") * 1_000_000, F.col("_exported_us")).alias("as_of_us"))
+    return out.select(*cols)
 
 
 def current_document_state(spark: SparkSession, root: str) -> DataFrame:
@@ -237,6 +240,52 @@ def current_document_state(spark: SparkSession, root: str) -> DataFrame:
     return current_state_view(read_records(spark, root), read_snapshot(spark, root))
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[len("version="):]))
+    return sorted(found)
+
+
+def read_state_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a state table written by :func:`refresh_state_table`."""
+    return spark.read.parquet(f"{path}/version={_complete_versions(spark, path)[-1]}")
+
+
+def refresh_state_table(records: DataFrame, snapshot: DataFrame, path: str) -> int:
+    """Brings the state table at ``path`` up to date with ``records``; returns the version written.
+
+    The first run starts from the export; later runs start from the newest
+    complete version, whose rows carry the time they are current as of
+    (``as_of_us``), so only events at or after that time are applied: changed
+    documents are upserted, deleted ones disappear, the rest carry over.
+    Applying the same events again reproduces the same rows. Each run writes a
+    new ``version=<n>`` folder (Parquet files are never rewritten in place) and
+    readers take the newest one with a ``_SUCCESS`` marker.
+    """
+    spark = records.sparkSession
+    versions = _complete_versions(spark, path)
+    if versions:
+        prev = spark.read.parquet(f"{path}/version={versions[-1]}")
+        base = prev.select(
+            F.col("document_id").alias("doc_oid"), "db", "coll",
+            F.timestamp_micros("as_of_us").alias("exported_at"), "doc_json",
+        )
+    else:
+        base = snapshot
+    state = current_state_view(records, base, keep_as_of=True)
+    version = (versions[-1] + 1) if versions else 1
+    state.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return version
+
+
 def net_sales_view(state: DataFrame, db: str = "csv_data", coll: str = "adv_works") -> DataFrame:
     """Revenue per product over current sales documents."""
     docs = state.where((F.col("db") == db) & (F.col("coll") == coll)).select(F.parse_json("doc_json").alias("d"))
