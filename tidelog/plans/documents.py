@@ -48,10 +48,21 @@ def event_order() -> list[Column]:
     return [F.col("t").asc(), F.col("i").asc_nulls_first(), F.col("offset").asc(), F.col("partition").asc()]
 
 
-def version_history_view(records: DataFrame) -> DataFrame:
-    """One row per change of every document, with its validity interval."""
+HISTORY_COLUMNS = ["coll", "document_id", "version", "valid_from", "valid_to", "operation_type", "is_current",
+                   "full_document"]
+
+
+def history_events(records: DataFrame) -> DataFrame:
+    """Change events with what a history row needs, including their order keys and token."""
     ev = change_events(records, members=("_id", "operationType", "clusterTime", "ns", "documentKey", "fullDocument"))
-    ev = ev.select(*DOC, "t", "i", "offset", "partition", "op", F.to_json(F.when(J.is_object(F.col("doc")), F.col("doc"))).alias("full_document"))
+    return ev.select(
+        *DOC, "t", "i", "offset", "partition", "op", E.copy_key().alias("event_key"),
+        F.to_json(F.when(J.is_object(F.col("doc")), F.col("doc"))).alias("full_document"),
+    )
+
+
+def history_from_events(ev: DataFrame) -> DataFrame:
+    """Numbers each document's events and pairs each version with the next one's start."""
     numbered = positions(ev, DOC, event_order(), out="version")
     nxt = numbered.select(*DOC, (F.col("version") - 1).alias("version"), F.col("t").alias("_next_t"))
     joined = numbered.join(nxt, [*DOC, "version"], "left")
@@ -61,10 +72,46 @@ def version_history_view(records: DataFrame) -> DataFrame:
         TC.epoch_timestamp(F.col("_next_t")).alias("valid_to"),
         F.col("op").alias("operation_type"),
         (F.col("_next_t").isNull() & (F.col("op") != "delete")).alias("is_current"),
-        "full_document",
+        "full_document", "t", "i", "offset", "partition", "event_key",
     )
 
 
+def version_history_view(records: DataFrame) -> DataFrame:
+    """One row per change of every document, with its validity interval."""
+    return history_from_events(history_events(records)).select(*HISTORY_COLUMNS)
+
+
+def refresh_history_table(records: DataFrame, path: str) -> int:
+    """Adds the events of ``records`` not yet in the history table at ``path``;
+    returns the version written.
+
+    Only documents that received new events are renumbered (their stored rows
+    are turned back into events and merged with the new ones), which closes
+    their previously open version; all other documents are carried over. Events
+    already stored (same token, or same record for events without one) are
+    skipped, so a rerun over the same records writes the same rows. Versions are
+    written as ``version=<n>`` folders, like the state table.
+    """
+    spark = records.sparkSession
+    versions = _complete_versions(spark, path)
+    incoming = history_events(records)
+    if versions:
+        stored = spark.read.parquet(f"{path}/version={versions[-1]}")
+        stored_events = stored.select(
+            *DOC, "t", "i", "offset", "partition", F.col("operation_type").alias("op"), "event_key", "full_document"
+        )
+        fresh = incoming.join(stored_events.select("event_key"), "event_key", "left_anti")
+        touched = fresh.select(*DOC).distinct()
+        carried = stored.join(touched, DOC, "left_anti")
+        redone = history_from_events(stored_events.join(touched, DOC, "left_semi").unionByName(fresh))
+        table = carried.unionByName(redone)
+    else:
+        table = history_from_events(incoming)
+    version = (versions[-1] + 1) if versions else 1
+    table.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return version
+
+
 def document_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of every changed document, one row per change with validity interval."""
     return version_history_view(read_records(spark, root))
