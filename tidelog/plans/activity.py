@@ -42,7 +42,7 @@ def events_by_cluster_time(spark: SparkSession, root: str) -> DataFrame:
 def operation_mix_view(records: DataFrame) -> DataFrame:
     """Daily records and distinct events per topic and operation type; values that
     do not parse count as ``unparsed``, parsed ones without an operation as ``missing``."""
-    ev = E.read_events(records.dropDuplicates(RECORD_ID), members=("_id", "operationType"))
+    ev = E.read_events(records, members=("_id", "operationType"))
     op = E.operation()
     kind = (
         F.when(F.col("parse_state") != E.PARSED, "unparsed")
@@ -52,7 +52,7 @@ def operation_mix_view(records: DataFrame) -> DataFrame:
     rows = ev.select(
         "topic", "partition", "offset", TC.utc_day(F.col("timestamp")).alias("day"),
         kind.alias("operation_type"), E.token().alias("token"),
-    ).withColumn("_event", E.copy_key())
+    ).withColumn("_event", E.copy_key()).dropDuplicates(RECORD_ID)
     return rows.groupBy("topic", "day", "operation_type").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("_event").alias("events")
     )
@@ -72,17 +72,16 @@ PROFILED_FIELDS = {
 
 def field_profile_view(records: DataFrame, fields: dict = PROFILED_FIELDS) -> DataFrame:
     """Per topic and document member: how often it is text, a number, another type or missing."""
-    ev = E.read_events(records.dropDuplicates(RECORD_ID), members=("fullDocument",))
+    ev = E.read_events(records, members=("fullDocument",))
     docs = ev.where(F.col("parse_state") == E.PARSED).where(E.has_full_document())
-    parts = []
+    kinds = None
     for topic, names in fields.items():
-        kinds = F.array(*[
+        per_topic = F.array(*[
             F.struct(F.lit(n).alias("field"), J.kind(E.doc_member(n)).alias("kind")) for n in names
         ])
-        parts.append(docs.where(F.col("topic") == topic).select("topic", F.explode(kinds).alias("f")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        kinds = F.when(F.col("topic") == topic, per_topic) if kinds is None else kinds.when(F.col("topic") == topic, per_topic)
+    per_record = docs.where(F.col("topic").isin(*fields)).select(*RECORD_ID, kinds.alias("kinds")).dropDuplicates(RECORD_ID)
+    rows = per_record.select("topic", F.explode("kinds").alias("f"))
     k = F.col("f.kind")
     return rows.groupBy("topic", F.col("f.field").alias("field")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -99,16 +98,18 @@ def field_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _delays(records: DataFrame) -> DataFrame:
-    ev = E.read_events(records.dropDuplicates(RECORD_ID), members=("_id", "wallTime"))
+    ev = E.read_events(records, members=("_id", "wallTime"))
     return ev.select(
         "topic", "partition", "offset", "timestamp", E.token().alias("token"), E.wall_ms().alias("wall_ms"),
-    ).withColumn("delay_ms", F.unix_millis(F.col("timestamp")) - F.col("wall_ms"))
+    ).dropDuplicates(RECORD_ID).withColumn("delay_ms", F.unix_millis(F.col("timestamp")) - F.col("wall_ms"))
 
 
 def late_arrival_view(records: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
     """Per topic and UTC day of wall time: records, late records, worst delay, redeliveries."""
     d = _delays(records)
-    first = Window.partitionBy("topic", "partition", "token")
+    # Records without a token get a key of their own, so they never form one large window partition.
+    d = d.withColumn("_tk", F.coalesce(F.col("token"), F.concat(F.lit("r:"), F.col("offset").cast("string"))))
+    first = Window.partitionBy("topic", "partition", "_tk")
     d = d.withColumn("_first_offset", F.when(F.col("token").isNotNull(), F.min("offset").over(first)))
     with_wall = d.where(F.col("wall_ms").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("wall_ms") / TC.SECONDS_PER_DAY / 1000).cast("int"))
@@ -150,10 +151,10 @@ def ingest_latency_percentiles_approx(spark: SparkSession, root: str) -> DataFra
 
 def redelivery_view(records: DataFrame) -> DataFrame:
     """One row per topic and token: the first delivery and how many copies exist."""
-    ev = E.read_events(records.dropDuplicates(RECORD_ID), members=("_id",))
+    ev = E.read_events(records, members=("_id",))
     rows = ev.select("topic", "partition", "offset", "timestamp", E.token().alias("token")).where(
         F.col("token").isNotNull()
-    )
+    ).dropDuplicates(RECORD_ID)
     first = F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset"))
     agg = rows.groupBy("topic", "token").agg(
         first.alias("_first"), F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("last_timestamp")

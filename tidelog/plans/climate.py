@@ -147,8 +147,8 @@ def station_latest_view(records: DataFrame) -> DataFrame:
     """Per reporting location, its latest reading by cluster time (then ordinal,
     partition, offset). ``max_by`` is a partial aggregate, so a location with
     very many readings is reduced in every task before the shuffle."""
-    rows = readings(records.dropDuplicates(RECORD_ID), first_copy=False, need_time=True)
-    rows = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    rows = readings(records, first_copy=False, need_time=True)
+    rows = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(RECORD_ID)
     latest = F.max_by(F.struct("document_id", "anom", "t"), F.struct("t", "i", "partition", "offset"))
     agg = rows.groupBy("lat", "lon").agg(latest.alias("_last"), F.count(F.lit(1)).alias("readings"))
     return agg.select(

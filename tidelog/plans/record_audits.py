@@ -211,7 +211,7 @@ KEY_SCHEMA = "_id variant"
 
 def key_mismatch_view(records: DataFrame) -> DataFrame:
     """Records whose message key names a different document than the event inside."""
-    ev = E.read_events(records.dropDuplicates(RECORD_ID), members=("documentKey",))
+    ev = E.read_events(records, members=("documentKey",))
     keyed = ev.select(
         *RECORD_ID,
         E.document_key().alias("value_id"),
@@ -219,7 +219,7 @@ def key_mismatch_view(records: DataFrame) -> DataFrame:
     )
     return keyed.where(
         F.col("value_id").isNotNull() & (F.col("key_id").isNull() | (F.col("key_id") != F.col("value_id")))
-    ).select(*RECORD_ID, "key_id", "value_id")
+    ).select(*RECORD_ID, "key_id", "value_id").dropDuplicates(RECORD_ID)
 
 
 def key_mismatch_records(spark: SparkSession, root: str) -> DataFrame:
@@ -271,8 +271,7 @@ def write_quarantine(tagged: DataFrame, path: str) -> DataFrame:
 
 def scrub_losses_view(records: DataFrame) -> DataFrame:
     """Records whose event the scrub read loses but the clean (frame-aware) read recovers."""
-    distinct = records.dropDuplicates(RECORD_ID)
-    clean = E.read_events(distinct, read="clean", members=("operationType",)).select(
+    clean = E.read_events(records, read="clean", members=("operationType",)).select(
         *RECORD_ID, "value", "framed", "schema_id", J.is_present(F.col("ev.operationType")).alias("clean_ok")
     )
     both = E.parse_text(clean.withColumn("text", T.scrub(T.utf8_text(F.col("value")))), members=("operationType",))
@@ -282,7 +281,7 @@ def scrub_losses_view(records: DataFrame) -> DataFrame:
         F.col("framed").alias("framed"),
         "schema_id",
         F.length("value").cast("bigint").alias("value_bytes"),
-    )
+    ).dropDuplicates(RECORD_ID)
 
 
 def scrub_parse_losses(spark: SparkSession, root: str) -> DataFrame:
