@@ -184,7 +184,3 @@ def first_copies(events: DataFrame, token_col: str = "token") -> DataFrame:
         .drop("_copy_rank", "_copy_key")
     )
 
-
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): rows sharing these are stored copies."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
