@@ -149,14 +149,15 @@ def _likely(texts: DataFrame, text: str, folder: str, parts: int) -> str:
     return f"{folder}/likely"
 
 
-def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
+def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang", keep_text: bool = True) -> DataFrame:
     """Adds the rules' counts, the perplexity and the verdict ``kept`` to every row.
 
     ``base_failed`` marks texts of under 50 words and texts of which more than half
     the words lie in three-word runs that occur again. ``kept`` is false for these
     and for texts outside ``perplexity_low`` to ``perplexity_high``, their language's
     range in log10. Null texts count as empty, so they fail; null is a language of
-    its own. A column named like an added one is replaced.
+    its own. A column named like an added one is replaced. Without ``keep_text`` the
+    result lacks the text, which then need not be written again.
     """
     spark = texts.sparkSession
     folder, parts = work_dir(spark, "quality"), int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -180,14 +181,16 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang")
             yield pa.RecordBatch.from_arrays(batch.columns[:len(others)] + columns, names=others + list(_ADDED[:len(columns)]))
 
     fields = list(texts.select(*others).schema) + [T.StructField(c, T.LongType()) for c in _STATS] + [T.StructField("log_perplexity", T.DoubleType())]
-    spoken.mapInArrow(measure, T.StructType(fields)).write.parquet(f"{folder}/measured")
+    carried = [c for c in others if keep_text or c != text]
+    spoken.mapInArrow(measure, T.StructType(fields)).select(*carried, *_STATS, "log_perplexity").write.parquet(f"{folder}/measured")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = spark.read.parquet(f"{folder}/measured").withColumns({"base_failed": failed, "_tongue": tongue})
 
     sound = measured.where(~F.col("base_failed"))
     middle = sound.groupBy("_tongue").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("_q"))
     spread = F.greatest(F.lit(WIDTH) * (F.col("_q")[2] - F.col("_q")[0]) / 1.349, F.lit(LEAST_WIDTH))
-    ranges = middle.select("_tongue", (F.col("_q")[1] - spread).alias("perplexity_low"), (F.col("_q")[1] + spread).alias("perplexity_high"))
+    middle.select("_tongue", (F.col("_q")[1] - spread).alias("perplexity_low"), (F.col("_q")[1] + spread).alias("perplexity_high")).write.parquet(f"{folder}/ranges")
+    ranges = spark.read.parquet(f"{folder}/ranges")  # one row for each language: the planner sees its size and need not shuffle the texts
     usual = F.col("log_perplexity").between(F.col("perplexity_low"), F.col("perplexity_high"))
     return measured.join(ranges, "_tongue", "left").withColumn("kept", F.coalesce(~F.col("base_failed") & usual, F.lit(False))).drop("_tongue")
 
@@ -195,7 +198,7 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang")
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality figures and verdict of every document."""
     documents = spark.read.parquet(table_path(root, "documents")).select("doc_id", "lang", "text")
-    return judge_quality(documents).drop("text", "lang")
+    return judge_quality(documents, keep_text=False).drop("lang")
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
