@@ -29,6 +29,7 @@ def remember(spark: SparkSession, arrivals: str, memory: str) -> DataFrame:
     """
     own = spark.newSession()  # the state store is chosen for this query alone
     own.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # each partition's store would reserve megabytes
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     stream = own.readStream.schema(own.read.parquet(arrivals).schema).parquet(arrivals)
     seen = stream.groupBy("digest").agg(F.max(F.struct("key", "row", "file")).alias("last"), F.count(F.lit(1)).alias("n"))
@@ -58,8 +59,8 @@ def find_copies(texts: DataFrame, key: str, text: str = "text", normalise: Calla
     remember(spark, f"{folder}/arrivals", f"{folder}/memory").write.parquet(f"{folder}/seen")
     arrivals, seen = (spark.read.parquet(f"{folder}/{x}") for x in ("arrivals", "seen"))
 
-    hits = whole.join(seen.where("group_size > 1").select("digest"), "digest", "left_semi")
-    hits.groupBy("digest").agg(F.min("content").alias("a"), F.max("content").alias("z")).where("a <> z").select("digest").write.parquet(f"{folder}/differ")
+    distinct = whole.select("digest", "content").distinct()  # compares whole texts where digests meet
+    distinct.groupBy("digest").count().where("count > 1").select("digest").write.parquet(f"{folder}/differ")
     differ = spark.read.parquet(f"{folder}/differ")
     found = arrivals.join(seen, "digest").withColumn("kept", F.col("row") == F.col("kept_row"))
     if not differ.isEmpty():  # one digest for different bytes: the bytes themselves tell these groups apart
