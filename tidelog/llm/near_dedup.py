@@ -6,11 +6,14 @@
    is dropped as soon as the posterior chance that its similarity reaches the
    threshold falls below the chosen miss probability.
 3. Survivors are verified on their whole sets, so every link is exact.
-4. Linked nodes are united. A band shared by many nodes is compared with a few of
-   them first; members that end up united need no more comparisons, and the others
-   meet four times as many in each further round, until every pair has either been
-   compared or been united. A large group of copies so costs a few comparisons for
-   each copy, not all pairs.
+4. Linked nodes are united. First each node is compared with one node of every band
+   it shares, which unites most copies of a large group. Bands whose nodes are then
+   still apart are compared in blocks; a pair that is already united, or that an
+   earlier band covers, is passed over, and only links that unite something leave
+   the task. So no step lists all pairs of a group.
+
+The sets and signatures of candidates are kept as arrays in the session's shared
+folder, where the comparing tasks map them; only names of nodes are shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..session import work_dir
 from ..sources.tables import table_path
-from .hash_tables import BLOCKS_DDL, blocks, store, table
+from .hash_tables import BLOCKS_DDL, blocks, save_array, store, table
 from .textbytes import Block, chain, mix, text_blocks, words
 
 BANDS, BAND_HASHES = 24, 5
@@ -34,6 +37,8 @@ HASHES = BANDS * BAND_HASHES
 BATCH = 20
 #: The chance to drop a pair that reaches the threshold, at each look at its signatures.
 MISS = 1e-6
+#: Nodes of a band that are compared in one task, and pairs that are read at once.
+BLOCK, PIECE = 1000, 1000
 
 _factors = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _shifts = mix(np.arange(HASHES + 1, 2 * HASHES + 1, dtype=np.uint64))
@@ -109,45 +114,28 @@ def fewest_matches(similarity: Fraction, miss: float) -> list[int]:
     return needed
 
 
-def _both(pairs: DataFrame, content: DataFrame) -> DataFrame:
-    """Joins ``(node, value)`` to both nodes of each pair, as ``x`` and ``y``."""
-    x, y = (content.select(F.col("node").alias(n), F.col("value").alias(v)) for n, v in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+class _Shelf:
+    """The stored signatures and sets of the candidates, by name."""
 
+    def __init__(self, folder: str, parts: int):
+        self.stored = table(folder, parts)
 
-def _likely(pairs: DataFrame, similarity: Fraction, miss: float) -> DataFrame:
-    """The pairs of ``(a, b, x, y)`` whose signatures leave the threshold possible."""
-    needed = fewest_matches(similarity, miss)
-
-    def compare(batches):
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint32).reshape(-1, HASHES) for i in (2, 3))
-            left, matches = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
-            for i, least in enumerate(needed):
-                part = slice(i * BATCH, (i + 1) * BATCH)
-                matches = matches + (x[left, part] == y[left, part]).sum(axis=1)
-                left, matches = left[matches >= least], matches[matches >= least]
-            yield batch.select(["a", "b"]).take(pa.array(left))
-
-    return pairs.mapInArrow(compare, "a binary, b binary")
-
-
-def _linked(pairs: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs of ``(a, b, x, y)`` whose whole sets are similar enough."""
-    def verify(batches):
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                common = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
-                good.append(common * similarity.denominator >= similarity.numerator * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+    def get(self, names: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        signatures, sets = np.empty((len(names), HASHES), dtype=np.uint32), [np.zeros(0, dtype=np.uint64)] * len(names)
+        codes = np.frombuffer(b"".join(names), dtype=np.uint64)[::2]
+        part = np.searchsorted(self.stored.edges, codes, side="right")
+        for p in np.unique(part):
+            known, begins, members, signed = (self.stored.array(int(p), x) for x in ("codes", "begins", "members", "signatures"))
+            own = np.flatnonzero(part == p)
+            at = np.searchsorted(known, codes[own])
+            signatures[own] = signed[at]
+            for i, k in zip(own, at):
+                sets[i] = members[begins[k]:begins[k + 1]]
+        return signatures, sets
 
-    return pairs.mapInArrow(verify, "a binary, b binary")
 
-
-def _sets_of(texts: DataFrame, nodes: DataFrame, size: int, folder: str, parts: int) -> DataFrame:
-    """``(node, value)`` with the whole shingle set of each of the nodes; texts of other nodes never leave their task."""
+def _shelve(texts: DataFrame, nodes: DataFrame, size: int, folder: str, parts: int) -> str:
+    """Stores the sets and signatures of the nodes; texts of other nodes never leave their task."""
     def mark(batches):
         codes = (np.frombuffer(b"".join(b.column(0).to_pylist()), dtype=np.uint64)[::2] for b in batches)
         yield from blocks(((c, [np.ones(len(c))]) for c in codes), parts)
@@ -159,11 +147,42 @@ def _sets_of(texts: DataFrame, nodes: DataFrame, size: int, folder: str, parts:
         for block in (x for b in batches for x in text_blocks(b.column(0))):
             codes, begins = shingle_sets(block, size)
             names = _names(codes, begins)
-            _, one = np.unique(names, axis=0, return_index=True)
+            _, one = np.unique(names[:, 0], return_index=True)
             one = one[(wanted.find(names[one, 0], "wanted")[0] > 0) & (begins[one + 1] > begins[one])]
-            yield pa.RecordBatch.from_arrays([_rows(names[one]), pa.array([codes[begins[i]:begins[i + 1]].tobytes() for i in one], pa.binary())], names=["node", "value"])
-
-    return texts.mapInArrow(read, "node binary, value binary").groupBy("node").agg(F.first("value").alias("value"))
+            part = np.searchsorted(wanted.edges, names[one, 0], side="right").astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(names[one, 0].view(np.int64)), pa.array([codes[begins[i]:begins[i + 1]].tobytes() for i in one], pa.binary())], names=["part", "code", "members"])
+
+    def save(group: pa.Table) -> pa.Table:
+        codes, first = np.unique(group["code"].to_numpy().view(np.uint64), return_index=True)
+        sets = [np.frombuffer(x, dtype=np.uint64) for x in group["members"].take(pa.array(first)).to_pylist()]
+        begins, members = np.concatenate(([0], np.cumsum([len(x) for x in sets]))), np.concatenate(sets)
+        for name, values in (("codes", codes), ("begins", begins), ("members", members), ("signatures", _signatures(members, begins))):
+            save_array(f"{folder}/shelf", f"{group['part'][0].as_py():05d}-{name}", values)
+        return pa.table({"stored": [len(codes)]})
+
+    texts.mapInArrow(read, "part int, code long, members binary").groupBy("part").applyInArrow(save, "stored long").agg(F.sum("stored")).collect()
+    return f"{folder}/shelf"
+
+
+def _reaching(signature: np.ndarray, others: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Which of the other signatures leave the threshold possible."""
+    left, matches = np.arange(len(others)), np.zeros(len(others), dtype=np.int64)
+    for i, least in enumerate(needed):
+        part = slice(i * BATCH, (i + 1) * BATCH)
+        matches = matches + np.count_nonzero(others[left, part] == signature[part], axis=1)
+        left, matches = left[matches >= least], matches[matches >= least]
+    return left
+
+
+def _similar(members: np.ndarray, others: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+    """Which of the other sets are similar enough, by their whole members."""
+    if not others:
+        return np.zeros(0, dtype=bool)
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    hit = members[np.minimum(np.searchsorted(members, every), len(members) - 1)] == every
+    common = np.add.reduceat(hit.astype(np.int64), np.concatenate(([0], np.cumsum(sizes)[:-1])))
+    return common * similarity.denominator >= similarity.numerator * (len(members) + sizes - common)
 
 
 def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int = 5, similarity: Fraction = Fraction(4, 5), miss: float = MISS) -> DataFrame:
@@ -191,36 +210,59 @@ def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int
     kind = texts.schema[key].dataType.simpleString()
     signed = written(texts.select(F.col(key).alias("key"), text).mapInArrow(sign, f"key {kind}, node binary, n_shingles long, value binary"), "signed")
     filled = signed.where("n_shingles > 0")
-    signatures = written(filled.groupBy("node").agg(F.first("value").alias("value")), "signatures")
-
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    signatures = filled.groupBy("node").agg(F.first("value").alias("value"))
     width = 4 * BAND_HASHES
-    bands = signatures.select("node", "value", band).select(F.xxhash64("band", F.substring("value", F.col("band") * width + 1, F.lit(width))).alias("band"), "node")
+    bands = signatures.select("node", "value", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("slot"))
+    bands = bands.select("slot", F.xxhash64("slot", F.substring("value", F.col("slot") * width + 1, F.lit(width))).alias("band"), "node")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("lead")).where("n > 1")
     members = written(bands.join(shared, "band"), "members")
-    sets = written(_sets_of(texts.select(text), members.select("node").distinct(), size, folder, parts), "sets")
-
-    groups = spark.createDataFrame([], "id binary, component binary")
-    members = members.withColumn("component", F.col("node"))
-    leads = members.where(F.col("node") == F.col("lead"))
-    reach = 1
-    while not leads.isEmpty():
-        a, b = leads.select("band", F.col("node").alias("a"), F.col("component").alias("c")), members.select("band", F.col("node").alias("b"), F.col("component").alias("d"))
-        pairs = a.join(b, "band").where("c <> d").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        likely = _likely(_both(pairs, signatures), similarity, miss)
-        links = written(_linked(_both(likely, sets), similarity), f"links-{reach}")
-        if not links.isEmpty():
-            known = groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-            edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(known)
-            vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
-            groups = written(connected_components(vertices, edges), f"groups-{reach}")
-        named = members.drop("component").join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_bands = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
-        members = written(named.join(open_bands, "band").where(F.col("n") > reach + (reach == 1)), f"members-{reach}")
-        reach *= 4
-        leads = members.where(F.pmod(F.xxhash64("node", "band"), F.col("n")) < reach)
-
-    nodes = filled.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    shelf = _shelve(texts.select(text), members.select("node").distinct(), size, folder, parts)
+    needed = fewest_matches(similarity, miss)
+
+    def with_lead(batches):
+        stored = _Shelf(shelf, parts)
+        for batch in batches:
+            for start in range(0, batch.num_rows, PIECE):
+                piece = batch.slice(start, PIECE)
+                (x, x_sets), (y, y_sets) = (stored.get(piece.column(i).to_pylist()) for i in (0, 1))
+                good = [bool(len(_reaching(x[i], y[i:i + 1], needed)) and _similar(x_sets[i], y_sets[i:i + 1], similarity)[0]) for i in range(len(x))]
+                yield piece.filter(pa.array(good, pa.bool_()))
+
+    def within(group: pa.Table) -> pa.Table:
+        names, slot = group["node"].to_pylist(), group["slot"][0].as_py()
+        signatures, sets = _Shelf(shelf, parts).get(names)
+        _, label = np.unique(np.array([x.hex() for x in group["component"].to_pylist()]), return_inverse=True)
+        block, (one, other) = group["block"].to_numpy(), (group[x][0].as_py() for x in ("one", "other"))
+        banded = signatures.reshape(len(names), BANDS, BAND_HASHES)
+        links = []
+        for i in np.flatnonzero(block == one):
+            apart = np.flatnonzero((block == other) & (label != label[i]) & ((block != one) | (np.arange(len(names)) > i)))
+            apart = apart[_reaching(signatures[i], signatures[apart], needed)]
+            apart = apart[~(banded[apart, :slot] == banded[i, :slot]).all(axis=2).any(axis=1)]
+            for j in apart[_similar(sets[i], [sets[j] for j in apart], similarity)]:
+                if label[j] != label[i]:
+                    links.append((names[i], names[j]))
+                    label[label == label[j]] = label[i]
+        return pa.table({x: pa.array([link[k] for link in links], pa.binary()) for k, x in enumerate("ab")})
+
+    def united(links: DataFrame, name: str) -> DataFrame:
+        edges = written(links, f"{name}-links").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
+        return written(connected_components(vertices, edges), name).withColumnRenamed("id", "node")
+
+    stars = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    links = stars.mapInArrow(with_lead, "a binary, b binary")
+    groups = united(links, "first")
+    named = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
+    count = F.ceil(F.col("n") / BLOCK)
+    blocked = named.join(apart, "band").withColumn("block", F.pmod(F.xxhash64("node"), count))
+    met = blocked.withColumn("met", F.explode(F.sequence(F.lit(0), count - 1))).withColumns({"one": F.least("block", "met"), "other": F.greatest("block", "met")})
+    more = met.select("band", "slot", "node", "component", "block", "one", "other").groupBy("band", "one", "other").applyInArrow(within, "a binary, b binary")
+    known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = united(more.union(known), "second")
+
+    nodes = filled.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = nodes.groupBy("component").agg(F.min("key").alias("component_id"))
     grouped = nodes.join(first, "component").select("key", "n_shingles", "component_id")
     alone = signed.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("component_id"))
