@@ -250,7 +250,7 @@ def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int
         vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst"))
         return written(connected_components(vertices, edges), name).withColumnRenamed("id", "node")
 
-    stars = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).repartition(parts, "a", "b").distinct()  # names are small but comparing takes time: as many tasks as asked for
     links = stars.mapInArrow(with_lead, "a binary, b binary")
     groups = united(links, "first")
     named = members.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -258,7 +258,8 @@ def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int
     count = F.ceil(F.col("n") / BLOCK)
     blocked = named.join(apart, "band").withColumn("block", F.pmod(F.xxhash64("node"), count))
     met = blocked.withColumn("met", F.explode(F.sequence(F.lit(0), count - 1))).withColumns({"one": F.least("block", "met"), "other": F.greatest("block", "met")})
-    more = met.select("band", "slot", "node", "component", "block", "one", "other").groupBy("band", "one", "other").applyInArrow(within, "a binary, b binary")
+    met = met.select("band", "slot", "node", "component", "block", "one", "other").repartition(parts, "band", "one", "other")
+    more = met.groupBy("band", "one", "other").applyInArrow(within, "a binary, b binary")
     known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = united(more.union(known), "second")
 
