@@ -91,19 +91,22 @@ def smallest(values: np.ndarray) -> np.ndarray:
 
 
 def store(parts_of: DataFrame, folder: str, parts: int,
-          finish: Callable[[np.ndarray, np.ndarray], tuple[dict[str, np.ndarray], dict[str, float]]]) -> dict[str, float]:
+          finish: Callable[[np.ndarray, np.ndarray], tuple[dict[str, np.ndarray], dict[str, float]]], least: float = 0) -> dict[str, float]:
     """Merges rows of ``BLOCKS`` into the table in ``folder``.
 
     ``finish`` gets the sorted codes of a range and their sums (one row for each
     value) and returns the arrays to keep and figures to total over all ranges,
-    which are returned.
+    which are returned. Codes whose first sum is under ``least`` are left out.
     """
     def merge(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
         codes = [np.frombuffer(x, dtype=np.uint64) for x in group["codes"].to_pylist()]
         sums = [np.frombuffer(x, dtype=np.float32).reshape(-1, len(c)) for x, c in zip(group["sums"].to_pylist(), codes)]
         codes, sums = add_up(np.concatenate(codes), np.concatenate(sums, axis=1))
-        kept, figures = finish(codes, np.array(sums))
+        sums = np.array(sums)
+        if least:
+            codes, sums = codes[sums[0] >= least], sums[:, sums[0] >= least]
+        kept, figures = finish(codes, sums)
         for name, values in {"codes": codes, **kept}.items():
             save_array(folder, f"{part:05d}-{name}", values)
         return pa.table({"name": pa.array(list(figures), pa.string()), "value": pa.array([float(x) for x in figures.values()], pa.float64())})
