@@ -33,6 +33,8 @@ from .textbytes import Block, span_codes, text_blocks
 ANCHOR = 24
 #: Bytes of text around anchors that a task gathers before it sends them.
 GATHER = 16 << 20
+#: Suffixes that are sorted at once; those of one anchor stay together.
+SORTED = 1 << 19
 
 _FIELDS = {"anchor": np.uint64, "key": np.int64, "code": np.int64, "start": np.int64, "size": np.int64}
 _SPAN = np.dtype([("key", np.int64), ("code", np.int64), ("start", np.int64), ("end", np.int64)])
@@ -160,8 +162,13 @@ def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
         pieces = {x: np.frombuffer(b"".join(group[x].to_pylist()), dtype=kind) for x, kind in _FIELDS.items()}
         data = np.frombuffer(b"".join(group["data"].to_pylist()), dtype=np.uint8)
         spans = np.frombuffer(b"".join(group["known"].to_pylist()), dtype=_SPAN)
-        if len(data):
-            spans = np.concatenate((spans, _earlier(pieces, data, length)))
+        order = np.argsort(pieces["anchor"], kind="stable")
+        anchor, size, begin = pieces["anchor"][order], pieces["size"][order], (np.cumsum(pieces["size"]) - pieces["size"])[order]
+        heads = np.flatnonzero(np.concatenate((np.ones(min(len(anchor), 1), dtype=bool), anchor[1:] != anchor[:-1])))
+        full = (np.cumsum(size - length + 1) // SORTED)[heads]
+        cuts = [*heads[np.concatenate((np.ones(min(len(heads), 1), dtype=bool), full[1:] != full[:-1]))], len(order)]
+        found = [_earlier({x: pieces[x][order[a:b]] for x in _FIELDS}, _pieces(data, begin[a:b], size[a:b]), length) for a, b in zip(cuts, cuts[1:])]
+        spans = np.concatenate((spans, *found))
         spans = _joined(*(spans[x] for x in _SPAN.names))
         first = np.flatnonzero(np.concatenate((np.ones(min(len(spans), 1), dtype=bool), (np.diff(spans["key"]) != 0) | (np.diff(spans["code"]) != 0))))
         ranges = np.stack((spans["start"], spans["end"]), axis=1)
@@ -211,8 +218,8 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without repeated passages; a character that is cut in two goes whole. ``n_chars`` follows the text."""
-    left = remove_repeats(docs, "doc_id").withColumn("text", F.expr("replace(decode(text, 'UTF-8'), '\\uFFFD', '')"))
+    """The documents without repeated passages; a character that is cut in two goes whole, as do replacement characters. ``n_chars`` follows the text."""
+    left = remove_repeats(docs, "doc_id").withColumn("text", F.replace(F.make_valid_utf8(F.col("text").cast("string")), F.lit("\ufffd"), F.lit("")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
