@@ -60,13 +60,14 @@ def blocks(found: Iterable[tuple[np.ndarray, list[np.ndarray]]], parts: int, hol
         yield flush()
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path there."""
     return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
 
 def save_array(folder: str, name: str, values: np.ndarray) -> None:
     """Writes one array; whoever reads sees a whole file, also when a task runs twice."""
-    files, path = _file_system(folder)
+    files, path = file_system(folder)
     files.create_dir(path)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
     with files.open_output_stream(part) as out:
