@@ -39,7 +39,7 @@ def add_up(codes: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray,
     return codes[first], [np.add.reduceat(np.asarray(v, dtype=np.float64)[order], first) for v in values]
 
 
-def blocks(found: Iterable[tuple[np.ndarray, list[np.ndarray]]], parts: int, hold: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def blocks(found: Iterable[tuple[np.ndarray, list[np.ndarray]]], parts: int, hold: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Adds up ``(codes, values)`` in pieces of at least ``hold`` codes and yields them as rows of ``BLOCKS``."""
     def flush():
         codes, values = add_up(np.concatenate([c for c, _ in held]), [np.concatenate(v) for v in zip(*(v for _, v in held))])

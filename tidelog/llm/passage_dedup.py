@@ -32,9 +32,9 @@ from .textbytes import Block, span_codes, text_blocks
 
 ANCHOR = 24
 #: Bytes of text around anchors that a task gathers before it sends them.
-GATHER = 16 << 20
+GATHER = 8 << 20
 #: Suffixes that are sorted at once; those of one anchor stay together.
-SORTED = 1 << 19
+SORTED = 1 << 18
 
 _FIELDS = {"anchor": np.uint64, "key": np.int64, "code": np.int64, "start": np.int64, "size": np.int64}
 _SPAN = np.dtype([("key", np.int64), ("code", np.int64), ("start", np.int64), ("end", np.int64)])
