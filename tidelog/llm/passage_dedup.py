@@ -13,7 +13,8 @@ out of reach, so only those are sorted that can matter:
    of ``length`` bytes (its longest previous factor reaches that) exactly if, in
    this order, the nearest suffix of an earlier document before or after it agrees
    on those bytes.
-4. The matched stretches return to their documents.
+4. The matched stretches are stored by text in the session's shared folder, where the
+   tasks that cut the texts map them; so no whole text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import table_path
-from .hash_tables import BLOCKS_DDL, blocks, edges, store, table
-from .textbytes import Block, span_codes, text_blocks
+from .hash_tables import BLOCKS_DDL, blocks, edges, save_array, store, table
+from .textbytes import Block, chain, span_codes, text_blocks
 
 ANCHOR = 24
 #: Bytes of text around anchors that a task gathers before it sends them.
@@ -100,14 +101,15 @@ def _earlier(pieces: dict[str, np.ndarray], data: np.ndarray, length: int) -> np
     return _joined(pieces["key"][own], pieces["code"][own], begin, begin + length)
 
 
-def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
-    """``(key, code, spans)``: byte ranges of ``texts(key, code, text)`` that a smaller key's text has too.
+def _named(key: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return chain(key.view(np.uint64), code.view(np.uint64))
 
-    ``code`` tells texts apart that share a key. A text may have several rows, whose
-    ranges may overlap; each ``spans`` holds pairs of 64-bit start and end.
+
+def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> None:
+    """Stores which byte ranges of ``texts(key, code, text)`` a smaller key's text has too.
+
+    ``code`` tells texts apart that share a key. The ranges of a text may overlap.
     """
-    spark = texts.sparkSession
-    folder, parts = work_dir(spark, "passages"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches):
         found = (_anchored(x, length)[0] for b in batches for x in text_blocks(b.column(0)))
@@ -170,13 +172,23 @@ def find_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
         found = [_earlier({x: pieces[x][order[a:b]] for x in _FIELDS}, _pieces(data, begin[a:b], size[a:b]), length) for a, b in zip(cuts, cuts[1:])]
         spans = np.concatenate((spans, *found))
         spans = _joined(*(spans[x] for x in _SPAN.names))
-        first = np.flatnonzero(np.concatenate((np.ones(min(len(spans), 1), dtype=bool), (np.diff(spans["key"]) != 0) | (np.diff(spans["code"]) != 0))))
-        ranges = np.stack((spans["start"], spans["end"]), axis=1)
-        return pa.table({"key": spans["key"][first], "code": spans["code"][first],
-                         "spans": pa.array([ranges[a:b].tobytes() for a, b in zip(first, [*first[1:], len(spans)])], pa.binary())})
+        name = _named(spans["key"].copy(), spans["code"].copy())
+        order = np.argsort(name, kind="stable")
+        cuts = [0, *np.searchsorted(name[order], edges(parts)), len(order)]
+        ranges = np.stack((spans["start"], spans["end"]), axis=1)[order]
+        return pa.table({"part": pa.array(np.arange(parts, dtype=np.int32)), "names": pa.array([name[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                         "ranges": pa.array([ranges[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def save(group: pa.Table) -> pa.Table:
+        names, ranges = (np.frombuffer(b"".join(group[x].to_pylist()), dtype=kind) for x, kind in (("names", np.uint64), ("ranges", np.int64)))
+        order, part = np.argsort(names, kind="stable"), group["part"][0].as_py()
+        save_array(f"{folder}/repeats", f"{part:05d}-codes", names[order])
+        save_array(f"{folder}/repeats", f"{part:05d}-ranges", ranges.reshape(-1, 2)[order])
+        return pa.table({"stored": [len(names)]})
 
     sent = texts.where("key is not null").select("key", "code", "text").mapInArrow(gather, "part int, " + ", ".join(f"{x} binary" for x in (*_FIELDS, "data", "known")))
-    return sent.groupBy("part").applyInArrow(match, "key long, code long, spans binary")
+    found = sent.groupBy("part").applyInArrow(match, "part int, names binary, ranges binary")
+    found.groupBy("part").applyInArrow(save, "stored long").agg(F.sum("stored")).collect()
 
 
 def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int = 50) -> DataFrame:
@@ -186,29 +198,34 @@ def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int =
     with a smaller key, both as given. Null counts as empty. A text with a null key
     stays whole and removes nothing elsewhere. Columns named like new ones are replaced.
     """
+    spark = texts.sparkSession
+    folder, parts = work_dir(spark, "passages"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in texts.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
     content = F.coalesce(F.col(text), F.lit(""))
     coded = texts.select(*others, F.col(key).cast("long").alias("_key"), F.xxhash64(content).alias("_code"), content.alias("_text"))
-    repeats = find_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), length)
-    spans = repeats.groupBy("key", "code").agg(F.collect_list("spans").alias("_spans"))
-    joined = coded.join(spans, (F.col("_key") == spans["key"]) & (F.col("_code") == spans["code"]), "left").select(*others, "_text", "_spans")
+    _store_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), folder, parts, length)
 
     def cut(batches):
+        stored, at = table(f"{folder}/repeats", parts), len(others)
         for batch in batches:
+            names = _named(batch.column(at).fill_null(0).to_numpy(), batch.column(at + 1).to_numpy())
             left, figures = [], []
-            for content, found in zip(batch.column(len(others)).cast(pa.binary()), batch.column(len(others) + 1).to_pylist()):
-                content = content.as_py()
-                ranges = np.frombuffer(b"".join(found or []), dtype=np.int64).reshape(-1, 2)
+            for name, part, known, content in zip(names, np.searchsorted(stored.edges, names, side="right"), batch.column(at).is_valid(), batch.column(at + 2).cast(pa.binary())):
+                content, codes = content.as_py(), stored.array(int(part), "codes") if known.as_py() else None
+                ranges = np.zeros((0, 2), dtype=np.int64)
+                if codes is not None:
+                    first, last = np.searchsorted(codes, name, side="left"), np.searchsorted(codes, name, side="right")
+                    ranges = stored.array(int(part), "ranges")[first:last]
                 same = np.zeros(len(ranges), dtype=np.int64)
                 ranges = _joined(same, same, ranges[:, 0], ranges[:, 1])
                 stops = [0, *ranges["end"]]
                 left.append(b"".join(content[a:b] for a, b in zip(stops, [*ranges["start"], len(content)])))
                 figures.append((len(content), len(content) - len(left[-1]), len(ranges)))
             counts = zip(*figures) if figures else [()] * 3
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(others)] + [pa.array(left, pa.binary())] + [pa.array(c, pa.int64()) for c in counts], names=[*others, text, "n_bytes", "n_removed", "n_spans"])
+            yield pa.RecordBatch.from_arrays(batch.columns[:at] + [pa.array(left, pa.binary())] + [pa.array(c, pa.int64()) for c in counts], names=[*others, text, "n_bytes", "n_removed", "n_spans"])
 
     schema = texts.select(*others).schema.add(text, "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return joined.mapInArrow(cut, schema)
+    return coded.mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
