@@ -36,6 +36,8 @@ ANCHOR = 24
 GATHER = 8 << 20
 #: Suffixes that are sorted at once; those of one anchor stay together.
 SORTED = 1 << 18
+#: Ranges of anchors for each shuffle partition: pieces weigh more than the text they come from.
+FINER = 4
 
 _FIELDS = {"anchor": np.uint64, "key": np.int64, "code": np.int64, "start": np.int64, "size": np.int64}
 _SPAN = np.dtype([("key", np.int64), ("code", np.int64), ("start", np.int64), ("end", np.int64)])
@@ -199,7 +201,7 @@ def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int =
     stays whole and removes nothing elsewhere. Columns named like new ones are replaced.
     """
     spark = texts.sparkSession
-    folder, parts = work_dir(spark, "passages"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, parts = work_dir(spark, "passages"), FINER * int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in texts.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
     content = F.coalesce(F.col(text), F.lit(""))
     coded = texts.select(*others, F.col(key).cast("long").alias("_key"), F.xxhash64(content).alias("_code"), content.alias("_text"))
