@@ -175,21 +175,18 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
         spans = np.concatenate((spans, *found))
         spans = _joined(*(spans[x] for x in _SPAN.names))
         name = _named(spans["key"].copy(), spans["code"].copy())
-        order = np.argsort(name, kind="stable")
-        cuts = [0, *np.searchsorted(name[order], edges(parts)), len(order)]
-        ranges = np.stack((spans["start"], spans["end"]), axis=1)[order]
-        return pa.table({"part": pa.array(np.arange(parts, dtype=np.int32)), "names": pa.array([name[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                         "ranges": pa.array([ranges[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        part = np.searchsorted(edges(parts), name, side="right").astype(np.int32)
+        return pa.table({"part": part, "name": name.view(np.int64), "start": spans["start"].copy(), "end": spans["end"].copy()})
 
     def save(group: pa.Table) -> pa.Table:
-        names, ranges = (np.frombuffer(b"".join(group[x].to_pylist()), dtype=kind) for x, kind in (("names", np.uint64), ("ranges", np.int64)))
-        order, part = np.argsort(names, kind="stable"), group["part"][0].as_py()
+        names, part = group["name"].to_numpy().view(np.uint64), group["part"][0].as_py()
+        order = np.argsort(names)
         save_array(f"{folder}/repeats", f"{part:05d}-codes", names[order])
-        save_array(f"{folder}/repeats", f"{part:05d}-ranges", ranges.reshape(-1, 2)[order])
+        save_array(f"{folder}/repeats", f"{part:05d}-ranges", np.stack((group["start"].to_numpy(), group["end"].to_numpy()), axis=1)[order])
         return pa.table({"stored": [len(names)]})
 
     sent = texts.where("key is not null").select("key", "code", "text").mapInArrow(gather, "part int, " + ", ".join(f"{x} binary" for x in (*_FIELDS, "data", "known")))
-    found = sent.groupBy("part").applyInArrow(match, "part int, names binary, ranges binary")
+    found = sent.groupBy("part").applyInArrow(match, "part int, name long, start long, end long")
     found.groupBy("part").applyInArrow(save, "stored long").agg(F.sum("stored")).collect()
 
 
