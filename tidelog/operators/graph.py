@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(linked.union(centre).union(upper.select("src", "dst")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where ``component``
     is the smallest id in the vertex's component. Ids must be orderable (a struct
     works); edges are used in both directions."""
@@ -60,7 +60,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         return spark.read.parquet(path)
 
     current = materialize(_both_ways(edges))
-    for _ in range(max_rounds):
+    while True:
         after = materialize(_small_star(materialize(_large_star(current))))
         unchanged = after.exceptAll(current).limit(1).count() == 0 and current.exceptAll(after).limit(1).count() == 0
         current = after
