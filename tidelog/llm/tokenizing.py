@@ -17,7 +17,7 @@ import pyarrow as pa
 from .textbytes import WHITE_SPACE, Block, span_codes, text_blocks
 
 #: Distinct parts that a worker remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 #: Last two bytes of the white space outside ASCII; no cut is made after them.
 _WIDE_SPACES = {(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0x81, 0x9F), *((0x80, x) for x in (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF))}
 _WIDE = np.zeros(1 << 16, dtype=bool)
