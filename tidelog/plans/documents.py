@@ -212,74 +212,99 @@ def _as_object_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def current_state_view(records: DataFrame, snapshot: DataFrame, keep_as_of: bool = False) -> DataFrame:
-    """Every document's current state: its export row brought forward by the log.
-
-    Per document, the last event that replaces the whole document (insert,
-    replace, update carrying the document, delete) is the anchor; the updates
-    after it patch single members, and per (document, member) only the last
-    patch matters. Both are partial aggregates, so a busy document is reduced
-    in every task before any shuffle.
+KEY = ["db", "coll", "document_id"]
+
+
+def _latest_writes(writes: DataFrame) -> DataFrame:
+    """Per document and member, the last write; per document (null member), the last
+    event and the last one that replaces the whole document.
+
+    Taking the latest is associative, so writes may be reduced in any split: within a
+    task before the shuffle, and between runs.
     """
-    key = ["db", "coll", "document_id"]
-    export = exported_documents(snapshot).select(
-        *key, F.unix_micros("exported_at").alias("_exported_us"),
-        _as_object_map(J.strict_json(F.col("doc_json"))).alias("_export_state"),
+    return writes.groupBy(*KEY, "member").agg(
+        F.max("order").alias("order"),
+        F.max_by("removed", "order").alias("removed"),
+        F.max_by("value", "order").alias("value"),
+        F.max("whole_order").alias("whole_order"),
+        F.max_by("whole", "whole_order").alias("whole"),
     )
+
+
+def latest_writes(records: DataFrame, collection: tuple[str, str] | None = None) -> DataFrame:
+    """The change log reduced to its latest writes: one row per document and one per
+    member that updates have set or removed. ``collection`` (db, coll) limits it to one."""
     ev = change_events(records, members=STATE_MEMBERS).where(F.col("db").isNotNull())
-    ev = ev.join(export.select(*key, "_exported_us"), key, "left").where(
-        F.col("_exported_us").isNull() | (F.col("t") * 1_000_000 >= F.col("_exported_us"))
-    )
+    if collection is not None:
+        ev = ev.where((F.col("db") == collection[0]) & (F.col("coll") == collection[1]))
     has_doc = J.is_object(F.col("doc"))
-    whole = F.col("op").isin("insert", "replace") & has_doc | ((F.col("op") == "update") & has_doc) | (F.col("op") == "delete")
+    is_whole = F.col("op").isin("insert", "replace", "update") & has_doc | (F.col("op") == "delete")
     order = F.struct("t", F.coalesce("i", F.lit(-(2**62))).alias("i"), "offset", "partition")
-    ev = ev.withColumn("_order", order)
-    anchor_order = F.when(whole, F.col("_order"))
-    per_doc = ev.groupBy(*key).agg(
-        F.max_by(F.struct(F.col("op"), _as_object_map(F.col("doc")).alias("state"), F.col("t")), anchor_order).alias("_anchor"),
-        F.max(anchor_order).alias("_anchor_order"),
-        F.max_by("t", "_order").alias("last_t"),
+    ev = ev.select(
+        *KEY, order.alias("order"), F.when(is_whole, order).alias("whole_order"),
+        F.when(is_whole & (F.col("op") != "delete"), _as_object_map(F.col("doc"))).alias("whole"),
+        F.when((F.col("op") == "update") & ~F.coalesce(has_doc, F.lit(False)), F.col("ud")).alias("ud"),
     )
-    patches = ev.where((F.col("op") == "update") & ~has_doc).select(
-        *key, "_order",
-        F.explode(F.concat(
-            F.transform(
-                F.map_entries(F.coalesce(_as_object_map(J.member(F.col("ud"), "$.updatedFields")), F.create_map().cast("map<string,variant>"))),
-                lambda e: F.struct(e["key"].alias("field"), F.lit(False).alias("removed"), e["value"].alias("value")),
-            ),
-            F.transform(
-                F.filter(
-                    F.transform(F.coalesce(F.try_variant_get(J.member(F.col("ud"), "$.removedFields"), "$", "array<variant>"), F.array().cast("array<variant>")), lambda x: J.as_string(x)),
-                    lambda x: x.isNotNull(),
-                ),
-                lambda f: F.struct(f.alias("field"), F.lit(True).alias("removed"), F.lit(None).cast("variant").alias("value")),
-            ),
-        )).alias("p"),
+    nothing = F.lit(None).cast("variant")
+    updated = F.map_entries(F.coalesce(_as_object_map(J.member(F.col("ud"), "$.updatedFields")), F.create_map().cast("map<string,variant>")))
+    removed = F.coalesce(F.try_variant_get(J.member(F.col("ud"), "$.removedFields"), "$", "array<variant>"), F.array().cast("array<variant>"))
+    writes = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("member"), F.lit(False).alias("removed"), nothing.alias("value"))),
+        F.transform(updated, lambda e: F.struct(e["key"].alias("member"), F.lit(False).alias("removed"), e["value"].alias("value"))),
+        F.transform(
+            F.filter(F.transform(removed, lambda x: J.as_string(x)), lambda x: x.isNotNull()),
+            lambda m: F.struct(m.alias("member"), F.lit(True).alias("removed"), nothing.alias("value")),
+        ),
     )
-    docs = export.join(per_doc, key, "full")
-    late_patches = patches.join(docs.select(*key, "_anchor_order"), key, "left").where(
-        F.col("_anchor_order").isNull() | (F.col("_order") > F.col("_anchor_order"))
+    rows = ev.withColumn("w", F.explode(writes)).select(
+        *KEY, "w.member", "order", "w.removed", "w.value",
+        *(F.when(F.col("w.member").isNull(), F.col(c)).alias(c) for c in ("whole_order", "whole")),
     )
-    final_patch = late_patches.groupBy(*key, F.col("p.field").alias("field")).agg(
-        F.max_by(F.struct(F.col("p.removed").alias("removed"), F.col("p.value").alias("value")), F.col("_order")).alias("_p")
-    ).groupBy(*key).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "_p"))).alias("_patch")
+    return _latest_writes(rows)
+
+
+def state_of(writes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Every document's state from its export row, if any, and its latest writes.
+
+    Only writes since the export count. A latest write from before it has no later one
+    behind it, so the comparison may follow the reduction, and the export joins one row
+    per document instead of all events.
+    """
+    export = exported_documents(snapshot).select(
+        *KEY, F.unix_micros("exported_at").alias("exported_us"),
+        _as_object_map(J.strict_json(F.col("doc_json"))).alias("exported"),
     )
-    base = (
-        F.when(F.col("_anchor").isNull(), F.col("_export_state"))
-        .when(F.col("_anchor.op") == "delete", F.lit(None).cast("map<string,variant>"))
-        .otherwise(F.col("_anchor.state"))
+    is_doc = F.col("member").isNull()
+    docs = writes.groupBy(*KEY).agg(
+        F.max(F.when(is_doc, F.col("order"))).alias("order"),
+        F.max("whole_order").alias("whole_order"),
+        F.max_by("whole", "whole_order").alias("whole"),
+        F.collect_list(F.when(~is_doc, F.struct("member", "order", "removed", "value"))).alias("members"),
+    ).join(export, KEY, "full")
+
+    def since_export(order: Column) -> Column:
+        return F.col("exported_us").isNull() | (order["t"] >= F.col("exported_us") / 1_000_000)
+
+    replaced = F.col("whole_order").isNotNull() & since_export(F.col("whole_order"))
+    members = F.filter(
+        F.coalesce("members", F.array().cast(docs.schema["members"].dataType)),
+        lambda m: since_export(m["order"]) & (F.col("whole_order").isNull() | (m["order"] > F.col("whole_order"))),
     )
-    merged = docs.join(final_patch, key, "left").withColumn("_base", base)
-    patch = F.coalesce(F.col("_patch"), F.create_map().cast("map<string,struct<removed:boolean,value:variant>>"))
-    kept = F.map_filter("_base", lambda k, v: ~F.map_contains_key(patch, k))
-    added = F.transform_values(F.map_filter(patch, lambda k, v: ~v["removed"]), lambda k, v: v["value"])
-    state = F.when(F.col("_base").isNotNull(), F.map_concat(kept, added))
-    out = merged.withColumn("_state", state).where(F.col("_state").isNotNull())
-    cols = [*key, F.to_json("_state").alias("doc_json"), "last_t"]
-    if keep_as_of:
-        cols.append(F.coalesce(F.col("last_t") * 1_000_000, F.col("_exported_us")).alias("as_of_us"))
-    return out.select(*cols)
+    docs = docs.select(
+        *KEY, F.when(replaced, F.col("whole")).otherwise(F.col("exported")).alias("base"), members.alias("members"),
+        F.when(since_export(F.col("order")), F.col("order.t")).alias("last_t"),
+    ).where(F.col("base").isNotNull())
+    written = F.transform("members", lambda m: m["member"])
+    kept = F.map_filter("base", lambda k, v: ~F.array_contains(written, k))
+    added = F.map_from_entries(F.transform(F.filter("members", lambda m: ~m["removed"]), lambda m: F.struct(m["member"], m["value"])))
+    return docs.select(*KEY, F.to_json(F.map_concat(kept, added)).alias("doc_json"), "last_t")
+
+
+def current_state_view(records: DataFrame, snapshot: DataFrame, collection: tuple[str, str] | None = None) -> DataFrame:
+    """Every document's current state: its export row brought forward by the log."""
+    if collection is not None:
+        snapshot = snapshot.where((F.col("db") == collection[0]) & (F.col("coll") == collection[1]))
+    return state_of(latest_writes(records, collection), snapshot)
 
 
 def current_document_state(spark: SparkSession, root: str) -> DataFrame:
@@ -309,33 +334,30 @@ def read_state_table(spark: SparkSession, path: str) -> DataFrame:
 def refresh_state_table(records: DataFrame, snapshot: DataFrame, path: str) -> int:
     """Brings the state table at ``path`` up to date with ``records``; returns the version written.
 
-    The first run starts from the export; later runs start from the newest
-    complete version, whose rows carry the time they are current as of
-    (``as_of_us``), so only events at or after that time are applied: changed
-    documents are upserted, deleted ones disappear, the rest carry over.
-    Applying the same events again reproduces the same rows. Each run writes a
-    new ``version=<n>`` folder (Parquet files are never rewritten in place) and
-    readers take the newest one with a ``_SUCCESS`` marker.
+    Beside the state lies each document's and member's latest write with its place in
+    the event order, deletes included. New records are merged into those, so they may
+    come late, repeat earlier ones, or be only what arrived since the last run: the
+    table equals that of one run over all of them. ``snapshot`` is the export, in every run.
+    Each run writes new ``version=<n>`` folders and readers take the newest state with a
+    ``_SUCCESS`` marker; a run that stopped midway is done anew.
     """
     spark = records.sparkSession
     versions = _complete_versions(spark, path)
-    if versions:
-        prev = spark.read.parquet(f"{path}/version={versions[-1]}")
-        base = prev.select(
-            F.col("document_id").alias("doc_oid"), "db", "coll",
-            F.timestamp_micros("as_of_us").alias("exported_at"), "doc_json",
-        )
-    else:
-        base = snapshot
-    state = current_state_view(records, base, keep_as_of=True)
     version = (versions[-1] + 1) if versions else 1
-    state.write.mode("overwrite").parquet(f"{path}/version={version}")
+    writes = latest_writes(records)
+    if versions:
+        writes = _latest_writes(writes.unionByName(spark.read.parquet(f"{path}/writes/version={versions[-1]}")))
+    writes.write.mode("overwrite").parquet(f"{path}/writes/version={version}")
+    state_of(spark.read.parquet(f"{path}/writes/version={version}"), snapshot).write.mode("overwrite").parquet(f"{path}/version={version}")
     return version
 
 
-def net_sales_view(state: DataFrame, db: str = "csv_data", coll: str = "adv_works") -> DataFrame:
-    """Revenue per product over current sales documents."""
-    docs = state.where((F.col("db") == db) & (F.col("coll") == coll)).select(F.parse_json("doc_json").alias("d"))
+SALES_COLLECTION = ("csv_data", "adv_works")
+
+
+def net_sales_view(state: DataFrame) -> DataFrame:
+    """Revenue per product over the given documents' current state."""
+    docs = state.select(F.parse_json("doc_json").alias("d"))
     rows = docs.select(
         J.as_string(J.member(F.col("d"), "$.product")).alias("product"),
         J.as_money(J.member(F.col("d"), "$.sales")).alias("amount"),
@@ -349,7 +371,7 @@ def net_sales_view(state: DataFrame, db: str = "csv_data", coll: str = "adv_work
 
 def net_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product over the current sales documents, after updates and deletes."""
-    return net_sales_view(current_document_state(spark, root))
+    return net_sales_view(current_state_view(read_records(spark, root), read_snapshot(spark, root), SALES_COLLECTION))
 
 
 # ---------------------------------------------------------------------------
