@@ -74,3 +74,15 @@ def test_forecast_covers_fourteen_days(spark, small_root):
     out = sales.order_count_forecast(spark, small_root).orderBy("day").collect()
     assert len(out) == 14
     assert all(r.forecast_count >= 0 for r in out)
+
+
+def test_forecast_follows_trend_and_weekday_over_the_whole_series(spark):
+    import datetime as dt
+
+    start = dt.date(2024, 1, 1)
+    week = [9, 0, 0, 0, 0, 0, -9]
+    counts = [(start + dt.timedelta(days=d), 100 + d + week[d % 7]) for d in range(364)]
+    out = sales.forecast_counts(spark.createDataFrame(counts, "day date, order_count long")).orderBy("day").collect()
+    assert [r.day for r in out] == [start + dt.timedelta(days=364 + n) for n in range(14)]
+    assert all(abs(r.forecast_count - (464 + n + week[n % 7])) < 1 and r.history_days == 52 for n, r in enumerate(out))
+    assert sales.forecast_counts(spark.createDataFrame([], "day date, order_count long")).count() == 0

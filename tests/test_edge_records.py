@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tidelog.plans import dashboard, endpoints, record_audits
 from tidelog.schemas import RECORD_SCHEMA, SALES_TOPIC
 
@@ -118,3 +120,17 @@ def test_whole_number_totals_and_white_space(spark):
     df = spark.createDataFrame(rows, "msg_id bigint, conn_id string, received_at timestamp, payload string")
     assert [r.msg_class for r in dashboard.classified(df).orderBy("msg_id").collect()] == ["valid", "not_json"]
     assert dashboard.latest_valid_total_view(df).first().total_order_count == 12
+
+
+def test_one_value_out_of_range_leaves_the_others(spark):
+    from tidelog.plans import climate, sales
+
+    far = json.loads(json.dumps(BASE))
+    far["clusterTime"]["$timestamp"]["t"] = 9 * 10**18
+    sent = records(spark, [("", raw(BASE), None, None), ("", raw(far), None, None)])
+    assert [r.order_count for r in sales.order_count_series_view(sent).collect()] == [1]
+    cells = spark.createDataFrame([(1e300,), (-7.5,), (None,)], "v double").select(climate.cell(F.col("v"))).collect()
+    assert [c[0] for c in cells] == [None, -10, None]
+    totals = ["9007199254740993", "12.0", "1e30"]
+    payloads = spark.createDataFrame([(f'{{"total_order_count": {t}}}',) for t in totals], "p string")
+    assert [r[0] for r in payloads.select(dashboard.message_total(F.col("p"))).collect()] == [9007199254740993, 12, None]

@@ -37,22 +37,22 @@ def drain(start, source, folder, **kw):
 
 
 CASES = [
-    ("climate_records", live.start_climate_records, CLIMATE_TOPIC, lambda s, r: endpoints.climate_readings(s, r), None),
+    ("climate_records", live.start_climate_records, CLIMATE_TOPIC, lambda s, r: endpoints.climate_readings(s, r), lambda s, sink: s.read.parquet(sink)),
     ("order_total", live.start_order_total, SALES_TOPIC,
-     lambda s, r: sales.total_order_count(s, r).select(F.lit("success").alias("status"), "total_order_count"), None),
+     lambda s, r: sales.total_order_count(s, r).select(F.lit("success").alias("status"), "total_order_count"), live.read_newest),
     ("order_count_by_day", live.start_order_count_by_day, SALES_TOPIC,
-     lambda s, r: sales.order_count_series(s, r).where("order_count > 0").select("day", "order_count"), None),
-    ("anomaly_grid", live.start_anomaly_grid, CLIMATE_TOPIC, lambda s, r: climate.anomaly_heat_grid(s, r), None),
+     lambda s, r: sales.order_count_series(s, r).where("order_count > 0").select("day", "order_count"), live.read_newest),
+    ("anomaly_grid", live.start_anomaly_grid, CLIMATE_TOPIC, lambda s, r: climate.anomaly_heat_grid(s, r), live.read_newest),
 ]
 
 
-@pytest.mark.parametrize("name,start,topic,batch,_", CASES, ids=[c[0] for c in CASES])
-def test_stream_equals_batch_and_survives_restart(spark, small_root, split_tables, scratch, name, start, topic, batch, _):
+@pytest.mark.parametrize("name,start,topic,batch,read", CASES, ids=[c[0] for c in CASES])
+def test_stream_equals_batch_and_survives_restart(spark, small_root, split_tables, scratch, name, start, topic, batch, read):
     drain(start, record_stream(spark, split_tables, topic), scratch)
-    first = rows_of(spark.read.parquet(f"{scratch}/sink"))
+    first = rows_of(read(spark, f"{scratch}/sink"))
     assert_same(first, rows_of(batch(spark, small_root)), name)
     drain(start, record_stream(spark, split_tables, topic), scratch)
-    assert_same(rows_of(spark.read.parquet(f"{scratch}/sink")), first, name + " after restart")
+    assert_same(rows_of(read(spark, f"{scratch}/sink")), first, name + " after restart")
 
 
 def test_sales_records_carry_source_position(spark, small_root, split_tables, scratch):
@@ -87,12 +87,23 @@ def test_connection_totals_match_batch(spark, small_root, split_tables, scratch)
     src = spark.readStream.schema(LIVE_MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{split_tables}/messages")
     drain(live.start_connection_totals, src, scratch)
     batch = dashboard.connection_totals_view(read_live_messages(spark, small_root))
-    assert_same(rows_of(spark.read.parquet(f"{scratch}/sink")), rows_of(batch), "connection totals")
+    assert_same(rows_of(live.read_newest(spark, f"{scratch}/sink")), rows_of(batch), "connection totals")
 
 
 def test_change_rate_counts_distinct_events(spark, small_root, split_tables, scratch):
     drain(live.start_change_rate, record_stream(spark, split_tables), scratch)
-    out = spark.read.parquet(f"{scratch}/sink")
+    out = live.read_newest(spark, f"{scratch}/sink")
     assert out.where("window_end <= window_start").count() == 0
     total = out.agg(F.sum("event_count")).first()[0]
     assert total and total > 0
+
+
+def test_reading_starts_midway_and_goes_on_with_new_files(spark, small_root, scratch):
+    records = read_records(spark, small_root, SALES_TOPIC)
+    late = F.col("offset") % 2 == 1
+    os.mkdir(f"{scratch}/records")
+    for part in (~late, late):
+        records.where(part).write.mode("append").parquet(f"{scratch}/records")
+        drain(live.start_order_total, spark.readStream.schema(RECORD_SCHEMA).parquet(f"{scratch}/records"), scratch)
+        seen = spark.read.schema(RECORD_SCHEMA).parquet(f"{scratch}/records")
+        assert live.read_newest(spark, f"{scratch}/sink").first().total_order_count == sales.total_order_count_view(seen).first()[0]

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidelog.plans import documents, endpoints, ingest, record_audits
-from tidelog.schemas import CLIMATE_TOPIC, RECORD_SCHEMA
+from tidelog.schemas import CLIMATE_TOPIC, RECORD_SCHEMA, SALES_TOPIC
 from tidelog.sinks import write_json_lines
 from tidelog.sources import read_records, read_snapshot
 
+from .compare import assert_same, rows_of
+
 
 def read_lines(folder):
     out = []
@@ -51,6 +54,18 @@ def test_landing_twice_leaves_the_same_table(spark, small_root, scratch):
     assert len(first) == ingest.ingest_climate_table(spark, small_root).count()
 
 
+@pytest.mark.parametrize("topic", [CLIMATE_TOPIC, SALES_TOPIC])
+def test_landing_in_parts_equals_one_load(spark, small_root, scratch, topic):
+    records = read_records(spark, small_root, topic)
+    for name, parts in (("whole", [F.lit(True)]), ("parts", [F.col("offset") % 3 == n for n in (1, 0, 2)])):
+        for part in parts:
+            ingest.land(records.where(part), f"{scratch}/{name}", f"{scratch}/{name}-bad", topic)
+    for kind in ("", "-bad"):
+        whole, parts = (rows_of(spark.read.parquet(f"{scratch}/{name}{kind}")) for name in ("whole", "parts"))
+        assert whole
+        assert_same(parts, whole, f"three loads{kind}")
+
+
 def test_published_export_reads_back_exactly(spark, small_root, scratch):
     encoded = documents.encode_change_events(spark, small_root)
     snap = {r.doc_oid: r for r in read_snapshot(spark, small_root).collect()}

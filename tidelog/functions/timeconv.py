@@ -20,13 +20,19 @@ MICROS_PER_DAY = 86_400_000_000
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
+def _in_calendar(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999, else null."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
+
+
 def epoch_day(seconds: Column) -> Column:
-    """UTC date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC date of epoch seconds; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_in_calendar(seconds) / SECONDS_PER_DAY).cast("int"))
 
 
 def epoch_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
+    """Instant of epoch seconds; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(_in_calendar(seconds))
 
 
 def utc_day(ts: Column) -> Column:

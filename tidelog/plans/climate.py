@@ -44,8 +44,8 @@ def complete(rows: DataFrame) -> DataFrame:
 
 
 def cell(value: Column, size: int = 10) -> Column:
-    """Lower edge of the ``size``-degree cell holding ``value``."""
-    return (F.floor(value / size) * size).cast("int")
+    """Lower edge of the ``size``-degree cell holding ``value``; null if an int can't hold it."""
+    return F.when(F.abs(value) < 2**31 - size, (F.floor(value / size) * size).cast("int"))
 
 
 def latitude_band(lat: Column) -> Column:

@@ -27,8 +27,9 @@ def message_class(payload: Column) -> Column:
 
 
 def message_total(payload: Column) -> Column:
-    """The message's total as a whole number (12.0 gives 12)."""
-    return J.as_number(J.member(J.strict_json(payload), "$.total_order_count")).cast("bigint")
+    """The message's total as a whole number (12.0 gives 12); null beyond 64 bits."""
+    total = J.member(J.strict_json(payload), "$.total_order_count")
+    return F.coalesce(J.as_integer(total), J.as_number(total).try_cast("bigint"))
 
 
 def classified(messages: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 Kept events: parsed, with a token, an operation type and an integral cluster
 time; redelivered copies give one row (smallest partition, then offset). The
 table is written partitioned by the UTC day of the event; records that do not
-parse go to a quarantine folder with their raw bytes. Writes use dynamic
-partition overwrite and the rows are a pure function of the input, so running
-the job again over the same records leaves the same table.
+parse go to a quarantine folder with their raw bytes. A load adds the events that
+the table does not hold yet, so running it again leaves the same table.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from ..functions import jsonvalues as J
 from ..functions import timeconv as TC
 from ..operators import events as E
 from ..schemas import CLIMATE_TOPIC, SALES_TOPIC
+from ..sinks import append_new
 from ..sources import read_records
 from .record_audits import quarantine_view, write_quarantine
 
@@ -77,19 +77,12 @@ def ingest_sales_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land(records: DataFrame, table_path: str, quarantine_path: str, topic: str) -> DataFrame:
-    """Writes the typed table of ``topic`` (partitioned by day) and its quarantine;
-    returns the quarantine counts per topic and status.
+    """Adds the events of ``records`` to the typed table of ``topic`` (partitioned by day)
+    and its bad records to the quarantine; returns the counts per topic and status.
 
-    Only the day partitions present in this input are replaced, so a rerun over
-    the same records rewrites identical partitions and touches no others.
+    Events and records that are stored already are left as they are, so the input may be
+    only what arrived since the last load, or repeat earlier records.
     """
     view = climate_table_view if topic == CLIMATE_TOPIC else sales_table_view
-    table = view(records)
-    spark = records.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        table.write.mode("overwrite").partitionBy("day").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    append_new(view(records), table_path, ["event_token"], "day")
     return write_quarantine(quarantine_view(records), quarantine_path)

@@ -17,6 +17,7 @@ from ..functions import timeconv as TC
 from ..functions.framing import with_unframed
 from ..operators import events as E
 from ..schemas import SALES_TOPIC
+from ..sinks import append_new
 from ..sources import read_records, read_registry
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -262,10 +263,10 @@ BAD_STATUSES = (E.TOMBSTONE, E.EMPTY, E.MALFORMED)
 
 
 def write_quarantine(tagged: DataFrame, path: str) -> DataFrame:
-    """Writes records tagged tombstone, empty or malformed to ``path`` (Parquet,
-    partitioned by status, raw bytes kept) and returns counts per topic and status."""
+    """Adds records tagged tombstone, empty or malformed to ``path`` (Parquet, partitioned
+    by status, raw bytes kept), each once, and returns counts per topic and status."""
     bad = tagged.where(F.col("record_status").isin(*BAD_STATUSES))
-    bad.write.mode("overwrite").partitionBy("record_status").parquet(path)
+    append_new(bad, path, ["topic", "partition", "offset"], "record_status")
     return tagged.groupBy("topic", "record_status").agg(F.count(F.lit(1)).alias("records"))
 
 

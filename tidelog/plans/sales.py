@@ -248,27 +248,27 @@ def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return name_variants_view(read_records(spark, root, SALES_TOPIC))
 
 
-def order_count_forecast_view(records: DataFrame, horizon: int = 14, weeks: int = 4) -> DataFrame:
-    """Forecast of daily order counts for the ``horizon`` days after the series ends.
+def forecast_counts(series: DataFrame, horizon: int = 14) -> DataFrame:
+    """Forecast for the ``horizon`` days after a gapless series ``(day, order_count)``.
 
-    Seasonal-naive with smoothing: each future day gets the mean count of the
-    same weekday over the last ``weeks`` weeks of the zero-filled series. The
-    history is one row per day, so the model is fit on an aggregated series.
+    A straight line is fitted to the whole series; each future day gets the line's value
+    plus the mean distance from it on that weekday, and at least 0.
     """
-    series = order_count_series_view(records).select("day", "order_count")
-    last = series.agg(F.max("day").alias("_last"))
-    recent = series.crossJoin(F.broadcast(last)).where(F.col("day") > F.date_sub("_last", 7 * weeks))
-    by_weekday = recent.groupBy(F.dayofweek("day").alias("_dow")).agg(
-        F.avg("order_count").alias("forecast_count"), F.count(F.lit(1)).alias("history_days")
+    x = F.unix_date("day")
+    line = series.agg(
+        F.max("day").alias("last"), F.coalesce(F.regr_slope("order_count", x), F.lit(0.0)).alias("slope"),
+        F.avg(x).alias("mid"), F.avg("order_count").alias("mean"),
+    ).where(F.col("last").isNotNull())
+    on_line = F.col("mean") + F.col("slope") * (x - F.col("mid"))
+    by_weekday = series.crossJoin(F.broadcast(line)).groupBy(F.dayofweek("day").alias("weekday")).agg(
+        F.avg(F.col("order_count") - on_line).alias("distance"), F.count(F.lit(1)).alias("history_days")
     )
-    future = last.where(F.col("_last").isNotNull()).select(
-        F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("day")
-    )
-    return future.join(by_weekday, F.dayofweek("day") == F.col("_dow"), "left").select(
-        "day", F.coalesce("forecast_count", F.lit(0.0)).alias("forecast_count"), "history_days"
+    future = line.withColumn("day", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))))
+    return future.join(by_weekday, F.dayofweek("day") == F.col("weekday"), "left").select(
+        "day", F.greatest(on_line + F.coalesce("distance", F.lit(0.0)), F.lit(0.0)).alias("forecast_count"), "history_days"
     )
 
 
 def order_count_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast daily sales order counts for the next 14 days."""
-    return order_count_forecast_view(read_records(spark, root, SALES_TOPIC))
+    return forecast_counts(order_count_series(spark, root).select("day", "order_count"))

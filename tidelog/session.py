@@ -3,8 +3,8 @@
 Jobs that must materialise data (checkpoints that cut lineage, streaming sinks
 and their progress logs) write below the folder named by the session's
 ``spark.checkpoint.dir``. On a cluster that setting names shared storage; it is
-read, never overridden. Only when it is unset (a local session, as in tests)
-does :func:`work_dir` create a private folder and register it.
+read, never overridden. Only a local session may leave it unset (as tests do):
+:func:`work_dir` then creates a private folder and registers it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -32,6 +33,7 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app: str =
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.tidelog.scanPartitions", str(cores))
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
@@ -39,13 +41,15 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app: str =
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a private local folder if unset."""
+    """The session's checkpoint folder; a local session without one gets a private folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tidelog-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -23,26 +23,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistributes a scan that yields fewer splits than ``min_partitions``
-    (default: the session's parallelism) so that parsing runs on every core.
-
-    A large log is stored as many files and row groups and already scans in
-    enough splits, so this only changes plans for small inputs (like Kafka's
-    ``minPartitions``).
-    """
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
+#: Session setting: partitions to deal scanned rows over before they are parsed. Unset,
+#: a scan keeps its own splits, which suits tables of many files; a table stored as one
+#: small file scans in one task, and a few partitions let it use all cores.
+SCAN_PARTITIONS = "spark.tidelog.scanPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deals the rows over as many partitions as the session asks for, if it does."""
+    n = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(n)) if n else df
 
 
-def read_records(spark: SparkSession, root: str, topic: str | None = None, min_partitions: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     """Bounded read of the record log, optionally of one topic."""
     df = spark.read.schema(RECORD_SCHEMA).parquet(table_path(root, "topic_records"))
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return spread(df, min_partitions)
+    return spread(df)
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -52,18 +50,20 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int) -> DataFrame:
+def _stream_table(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int | None) -> DataFrame:
     """A table as a file stream: its folder of part files, or (for a table stored
     as one file) the root folder filtered to that file name."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = table_path(root, name)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def stream_records(spark: SparkSession, root: str, topic: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """The record log read as a stream of Parquet files."""
+def stream_records(spark: SparkSession, root: str, topic: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """The record log read as a stream of Parquet files; a micro-batch takes all new ones unless limited."""
     df = _stream_table(spark, root, "topic_records", RECORD_SCHEMA, files_per_trigger)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
@@ -78,7 +78,7 @@ def read_live_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LIVE_MESSAGE_SCHEMA).parquet(table_path(root, "live_messages"))
 
 
-def stream_live_messages(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_live_messages(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
     return _stream_table(spark, root, "live_messages", LIVE_MESSAGE_SCHEMA, files_per_trigger)
 
 

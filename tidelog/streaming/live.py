@@ -8,8 +8,8 @@ session's checkpoint directory and return the sink read back as a table.
 
 Deduplication of redelivered events keeps every token seen in the state store
 (no watermark), because none of these views may drop a late event; for very
-long-running feeds use the RocksDB state store provider so that state lives on
-local disk rather than the JVM heap.
+long-running feeds use the RocksDB state store provider, as the recommended session
+settings do, so that state lives on local disk rather than the JVM heap.
 """
 
 from __future__ import annotations
@@ -35,13 +35,46 @@ def _append(df: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQ
     return writer.start(sink)
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _completed_snapshots(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _hadoop_fs(spark, root)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name[len("batch="):]))
+    return sorted(ids)
+
+
+def _write_snapshot(result: DataFrame, sink: str, batch_id: int, written: list[int]) -> None:
+    """Writes a batch's whole result to its own folder. Of the folders that this query has
+    written (``written``), it keeps the newest two, as readers may still be at the earlier one."""
+    result.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    written.append(batch_id)
+    while len(written) > 2:
+        fs, old = _hadoop_fs(result.sparkSession, f"{sink}/batch={written.pop(0)}")
+        fs.delete(old, True)
+
+
+def read_newest(spark: SparkSession, sink: str) -> DataFrame:
+    """The result after the newest complete micro-batch."""
+    return spark.read.parquet(f"{sink}/batch={_completed_snapshots(spark, sink)[-1]}")
+
+
 def _replace_each_batch(df: DataFrame, sink: str, checkpoint: str, once: bool, mode: str = "complete",
                         finish=None) -> StreamingQuery:
-    """Writes the full aggregate result after every micro-batch, replacing the previous one."""
+    """Writes the full aggregate result after every micro-batch; :func:`read_newest` reads it."""
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(sink)
+        _write_snapshot(finish(batch) if finish is not None else batch, sink, batch_id, written)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     if once:
@@ -165,24 +198,6 @@ def start_anomaly_grid(records: DataFrame, sink: str, checkpoint: str, once: boo
 # ---------------------------------------------------------------------------
 # Newest n, maintained across micro-batches.
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _completed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _hadoop_fs(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name[len("batch="):]))
-    return sorted(ids)
-
-
 def start_latest_sales(records: DataFrame, sink: str, checkpoint: str, n: int = 100, once: bool = False) -> StreamingQuery:
     """Keeps the ``n`` newest sales events. After each micro-batch, the batch's rows
     are merged with the newest completed snapshot of an earlier batch and the top
@@ -190,6 +205,7 @@ def start_latest_sales(records: DataFrame, sink: str, checkpoint: str, n: int =
     replayed batch recomputes the same snapshot."""
     keyed = sales_order_keys(records)
     cols = ["t", "i", "partition", "offset", "document_id", "product", "sales"]
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -200,7 +216,7 @@ def start_latest_sales(records: DataFrame, sink: str, checkpoint: str, n: int =
         from ..plans.endpoints import newest_first
 
         top = pool.orderBy(*newest_first()).limit(n)
-        top.coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        _write_snapshot(top.coalesce(1), sink, batch_id, written)
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if once:
@@ -249,17 +265,17 @@ def live_sales_records(spark: SparkSession, root: str) -> DataFrame:
 
 def live_order_total(spark: SparkSession, root: str) -> DataFrame:
     """Streaming total order count as the feed message the dashboard card accepts."""
-    return spark.read.parquet(_run(spark, "live_order_total", start_order_total, stream_records(spark, root, SALES_TOPIC)))
+    return read_newest(spark, _run(spark, "live_order_total", start_order_total, stream_records(spark, root, SALES_TOPIC)))
 
 
 def live_order_count_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Streaming per-day order counts."""
-    return spark.read.parquet(_run(spark, "live_order_count_by_day", start_order_count_by_day, stream_records(spark, root, SALES_TOPIC)))
+    return read_newest(spark, _run(spark, "live_order_count_by_day", start_order_count_by_day, stream_records(spark, root, SALES_TOPIC)))
 
 
 def change_rate_per_collection(spark: SparkSession, root: str) -> DataFrame:
     """Distinct change events per collection per hour of wall time, computed as a stream."""
-    return spark.read.parquet(_run(spark, "change_rate_per_collection", start_change_rate, stream_records(spark, root)))
+    return read_newest(spark, _run(spark, "change_rate_per_collection", start_change_rate, stream_records(spark, root)))
 
 
 def dedup_redelivered_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -269,12 +285,12 @@ def dedup_redelivered_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def live_connection_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per dashboard connection, the total of its last valid feed message, as a stream."""
-    return spark.read.parquet(_run(spark, "live_connection_totals", start_connection_totals, stream_live_messages(spark, root)))
+    return read_newest(spark, _run(spark, "live_connection_totals", start_connection_totals, stream_live_messages(spark, root)))
 
 
 def live_anomaly_grid(spark: SparkSession, root: str) -> DataFrame:
     """Streaming heat grid of the climate anomaly per 10-degree cell."""
-    return spark.read.parquet(_run(spark, "live_anomaly_grid", start_anomaly_grid, stream_records(spark, root, CLIMATE_TOPIC)))
+    return read_newest(spark, _run(spark, "live_anomaly_grid", start_anomaly_grid, stream_records(spark, root, CLIMATE_TOPIC)))
 
 
 def live_latest_sales(spark: SparkSession, root: str) -> DataFrame:
