@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 BLOCKS = pa.schema([("part", pa.int32()), ("codes", pa.binary()), ("sums", pa.binary())])
@@ -148,7 +149,15 @@ class Table:
         return [v[back] for v in self.find_sorted(distinct, *names)]
 
 
-@functools.lru_cache(maxsize=16)
+_open: dict[tuple, Table] = {}
+
+
 def table(folder: str, parts: int) -> Table:
-    """One open table for each worker."""
-    return Table(folder, parts)
+    """One open table for each worker; those of earlier stages are let go, as mapped pages count as its memory."""
+    context = TaskContext.get()
+    key = (context.stageId() if context else None, folder, parts)
+    if key not in _open:
+        for old in [k for k in _open if k[0] != key[0]]:
+            del _open[old]
+        _open[key] = Table(folder, parts)
+    return _open[key]
