@@ -18,6 +18,8 @@ from .textbytes import WHITE_SPACE, Block, span_codes, text_blocks
 
 #: Distinct parts that a worker remembers before it starts anew.
 REMEMBERED = 1_500_000
+#: Parts that the tokenizer takes in one call, each on its own.
+RUN = 2000
 #: Last two bytes of the white space outside ASCII; no cut is made after them.
 _WIDE_SPACES = {(0xC2, 0x85), (0xC2, 0xA0), (0x9A, 0x80), (0x81, 0x9F), *((0x80, x) for x in (*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF))}
 _WIDE = np.zeros(1 << 16, dtype=bool)
@@ -46,22 +48,36 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # sorted codes, where their ids begin, how many
         self.ids, self.used = np.zeros(1 << 20, dtype=np.uint32), 0
-        self.begins = np.zeros(REMEMBERED * 2, dtype=np.int64)
 
-    def learn(self, codes: list[int], texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.array([i for ids in found for i in ids], dtype=np.uint32)
-        first, after = len(self.known), len(self.known) + len(codes)
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each code begin (-1 if it isn't known) and how many there are."""
+        begin, size = np.full(len(codes), -1, dtype=np.int64), np.zeros(len(codes), dtype=np.int64)
+        for known, begins, sizes in self.known:
+            at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+            hit = known[at] == codes
+            begin[hit], size[hit] = begins[at[hit]], sizes[at[hit]]
+        return begin, size
+
+    def learn(self, codes: np.ndarray, texts: list[str]) -> None:
+        """Encodes new parts; ``codes`` are sorted."""
+        runs = [texts[i:i + RUN] for i in range(0, len(texts), RUN)]
+        found, sizes = [], []
+        for run, x in zip(runs, self.tokenizer.encode_batch(runs, is_pretokenized=True, add_special_tokens=False)):
+            found.append(np.array(x.ids, dtype=np.uint32))
+            sizes.append(np.bincount(np.array(x.word_ids, dtype=np.int64), minlength=len(run)))
+        flat, size = np.concatenate(found), np.concatenate(sizes)
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        while after >= len(self.begins):
-            self.begins = np.concatenate((self.begins, np.zeros_like(self.begins)))
         self.ids[self.used:self.used + len(flat)] = flat
-        self.begins[first + 1:after + 1] = self.used + np.cumsum([len(ids) for ids in found])
+        new = codes, self.used + np.cumsum(size) - size, size.astype(np.int32)
         self.used += len(flat)
-        self.known.update(zip(codes, range(first, after)))
+        while self.known and len(self.known[-1][0]) < 2 * len(new[0]):  # few lists to search, and each code moves seldom
+            new = tuple(np.concatenate(x) for x in zip(self.known.pop(), new))
+            order = np.argsort(new[0], kind="stable")
+            new = tuple(x[order] for x in new)
+        self.known.append(new)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and how many each text has."""
@@ -76,17 +92,15 @@ class Encoder:
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
         codes, first, back = np.unique(span_codes(data, start, end, fold=False), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if sum(len(x[0]) for x in self.known) > REMEMBERED:
             self.forget()
-        codes = codes.tolist()
-        new = [i for i, c in enumerate(codes) if c not in self.known]
-        if new:
+        new = np.flatnonzero(self.find(codes)[0] < 0)
+        if len(new):
             raw = data.tobytes()
-            self.learn([codes[i] for i in new], [raw[start[first[i]]:end[first[i]]].decode("utf-8", "replace") for i in new])
-        place = np.fromiter((self.known[c] for c in codes), dtype=np.int64, count=len(codes))[back]
-        size = self.begins[place + 1] - self.begins[place]
+            self.learn(codes[new], [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
+        begin, size = (x[back] for x in self.find(codes))
         row = np.searchsorted(offsets, start, side="right") - 1
-        return pick(self.ids, self.begins[place], size), np.bincount(row, weights=size, minlength=block.rows).astype(np.int64)
+        return pick(self.ids, begin, size), np.bincount(row, weights=size, minlength=block.rows).astype(np.int64)
 
 
 @functools.lru_cache(maxsize=4)
