@@ -27,6 +27,8 @@ ORDER = 5
 WIDTH = 12.0
 #: The least half width, in log10 of the perplexity, for languages whose texts hardly differ.
 LEAST_WIDTH = 0.04
+#: Counts that a task holds before it adds them up, and sends them if over half are left.
+HELD = 1 << 20
 
 _NEWLINE = byte_set(b"\n")
 _CAPITALS = byte_set(bytes(range(ord("A"), ord("Z") + 1)))
@@ -91,15 +93,17 @@ def _is_prose(block: Block) -> np.ndarray:
 
 def _count_windows(texts: DataFrame, text: str) -> DataFrame:
     """``(tongue, packed, times, prose)``: how often each run of bytes occurs in a language, and how often in prose."""
-    def count(batches):
-        def flush():
-            for tongue, parts in held.items():
-                packed, back = np.unique(np.concatenate([p for p, _, _ in parts]), return_inverse=True)
-                times, prose = (np.bincount(back, weights=np.concatenate(x), minlength=len(packed)) for x in list(zip(*parts))[1:])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(packed), tongue)), pa.array(packed.view(np.int64)), pa.array(times.astype(np.int64)), pa.array(prose.astype(np.int64))],
-                                                 names=["tongue", "packed", "times", "prose"])
-            held.clear()
+    def added(parts):
+        packed, back = np.unique(np.concatenate([p for p, _, _ in parts]), return_inverse=True)
+        return packed, *(np.bincount(back, weights=np.concatenate(x), minlength=len(packed)) for x in list(zip(*parts))[1:])
+
+    def sent(held):
+        for tongue, parts in held.items():
+            packed, times, prose = added(parts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(packed), tongue)), pa.array(packed.view(np.int64)), pa.array(times.astype(np.int64)), pa.array(prose.astype(np.int64))],
+                                             names=["tongue", "packed", "times", "prose"])
 
+    def count(batches):
         held, size = {}, 0
         for batch in batches:
             tongues = batch.column(0).to_numpy()
@@ -108,16 +112,17 @@ def _count_windows(texts: DataFrame, text: str) -> DataFrame:
                 spoken, good = tongues[block.first:block.first + block.rows][row], _is_prose(block)[row]
                 for tongue in np.unique(spoken):
                     own = spoken == tongue
-                    parts = []
                     for prose in (False, True):
                         p, n = np.unique(packed[own & (good == prose)], return_counts=True)
-                        parts.append((p, n, n * prose))
+                        held.setdefault(int(tongue), []).append((p, n, n * prose))
                         size += len(p)
-                    held.setdefault(int(tongue), []).extend(parts)
-                if size > 1 << 22:
-                    yield from flush()
-                    size = 0
-        yield from flush()
+                if size > HELD:
+                    held = {tongue: [added(parts)] for tongue, parts in held.items()}
+                    size = sum(len(parts[0][0]) for parts in held.values())
+                    if size > HELD // 2:
+                        yield from sent(held)
+                        held, size = {}, 0
+        yield from sent(held)
 
     counted = texts.select("tongue", text).mapInArrow(count, "tongue long, packed long, times long, prose long")
     return counted.groupBy("tongue", "packed").agg(F.sum("times").alias("times"), F.sum("prose").alias("prose"))
