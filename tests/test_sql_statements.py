@@ -10,7 +10,7 @@ from tidelog.plans import consumers, dashboard, record_audits
 
 from .compare import assert_same, rows_of
 
-TABLES = ("topic_records", "consumer_offsets", "live_messages", "collection_snapshot", "registry_schemas")
+TABLES = ("topic_records", "consumer_offsets", "live_messages", "collection_snapshot", "registry_schemas", "registry_log")
 
 CASES = [
     ("offset_audit", record_audits.OFFSET_AUDIT_SQL, record_audits.offset_audit),
@@ -21,6 +21,9 @@ CASES = [
     ("consumer_lag", consumers.CONSUMER_LAG_SQL, consumers.consumer_lag),
     ("commit_rewinds", consumers.COMMIT_REWINDS_SQL, consumers.commit_rewinds),
     ("incremental_read_from_commits", consumers.RESUME_FROM_ARCHIVE_SINK_SQL, consumers.incremental_read_from_commits),
+    ("busy_key_report", record_audits.BUSY_KEY_REPORT_SQL, record_audits.busy_key_report),
+    ("registry_schema_changes", record_audits.REGISTRY_SCHEMA_CHANGES_SQL, record_audits.registry_schema_changes),
+    ("consumer_delivery_delay", consumers.CONSUMER_DELIVERY_DELAY_SQL, consumers.consumer_delivery_delay),
     ("live_message_quality", dashboard.LIVE_MESSAGE_QUALITY_SQL, dashboard.live_message_quality),
     ("latest_valid_total", dashboard.LATEST_VALID_TOTAL_SQL, dashboard.latest_valid_total),
 ]

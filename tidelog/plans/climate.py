@@ -10,6 +10,8 @@ Unless a job says otherwise, redelivered copies of one event count once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -278,3 +280,47 @@ def zonal_monthly_view(records: DataFrame) -> DataFrame:
 def zonal_monthly_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean anomaly per 30-degree latitude band."""
     return zonal_monthly_view(read_records(spark, root, CLIMATE_TOPIC))
+
+
+EARTH_RADIUS_KM = 6371.0
+GRID_ROWS, GRID_COLUMNS = 72, 144
+
+
+def _near_cells(spark: SparkSession, reach_km: float) -> DataFrame:
+    """``(row, to_row, shift, weight)``: cells less than ``reach_km`` from a cell of ``row``, ``shift`` columns east.
+
+    Its size depends on the grid and the reach alone.
+    """
+    centre = lambda row: F.radians((row + 0.5) * GRID_STEP - 90)
+    rows = int(reach_km / (EARTH_RADIUS_KM * math.radians(GRID_STEP))) + 1
+    pairs = spark.range(GRID_ROWS).select(F.col("id").alias("row"), F.explode(F.sequence(F.greatest(F.col("id") - rows, F.lit(0)), F.least(F.col("id") + rows, F.lit(GRID_ROWS - 1)))).alias("to_row"))
+    pairs = pairs.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(GRID_COLUMNS - 1))))
+    a, b = centre(F.col("row")), centre(F.col("to_row"))
+    chord = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("shift") * GRID_STEP) / 2), 2)
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    return pairs.withColumn("weight", 1 - distance / reach_km).where("weight > 0")
+
+
+def filled_map_view(records: DataFrame, reach_km: float = 1200.0) -> DataFrame:
+    """Per month and 2.5-degree cell: the mean anomaly of the reporting cells within reach, nearer ones counting more."""
+    rows = heat_grid_rows(readings(records, need_time=True))
+    reports = rows.groupBy(
+        TC.month_start(TC.epoch_day(F.col("t"))).alias("month"),
+        F.least(F.floor((F.col("lat") + 90) / GRID_STEP), F.lit(GRID_ROWS - 1)).alias("row"),
+        F.pmod(F.floor((F.col("lon") + 180) / GRID_STEP), F.lit(GRID_COLUMNS)).alias("column"),
+    ).agg(F.avg("anom").alias("value"))
+    near = F.broadcast(_near_cells(records.sparkSession, reach_km))
+    filled = reports.join(near, "row").groupBy("month", "to_row", F.pmod(F.col("column") + F.col("shift"), F.lit(GRID_COLUMNS)).alias("to_column")).agg(
+        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("anomaly"),
+        F.count(F.lit(1)).alias("source_cells"),
+        F.bool_or((F.col("row") == F.col("to_row")) & (F.col("shift") == 0)).alias("reported"),
+    )
+    return filled.select(
+        "month", ((F.col("to_row") + 0.5) * GRID_STEP - 90).cast("double").alias("latitude"),
+        ((F.col("to_column") + 0.5) * GRID_STEP - 180).cast("double").alias("longitude"), "anomaly", "source_cells", "reported",
+    )
+
+
+def filled_anomaly_map(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly world map of temperature anomaly, with unreported cells filled from reports within 1200 km."""
+    return filled_map_view(read_records(spark, root, CLIMATE_TOPIC))

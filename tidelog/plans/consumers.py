@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import timeconv as TC
 from ..sources import read_offset_commits, read_records
 
 PARTITION_ID = ["topic", "partition"]
@@ -92,6 +93,50 @@ def next_commits(read: DataFrame, group: str) -> DataFrame:
     )
 
 
+#: Neighbouring offsets that are matched with a group's commits together.
+OFFSET_RUN = 1000
+
+
+def delivery_delay_view(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, topic and UTC day of arrival: how long records waited for the group's first commit past them.
+
+    Only commits beyond all earlier ones deliver anything, and each delivers one range
+    of offsets. Ranges are cut at multiples of ``OFFSET_RUN`` and joined to the records
+    of that run, so a busy partition spreads over its runs and each record meets few ranges.
+    """
+    rows = records.select(*PARTITION_ID, "offset", "timestamp").dropDuplicates([*PARTITION_ID, "offset"]).withColumn("day", TC.utc_day(F.col("timestamp")))
+    own = ["group_id", *PARTITION_ID]
+    earlier = Window.partitionBy(*own).orderBy("commit_ts").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = commits.groupBy(*own, "commit_ts").agg(F.max("committed_offset").alias("_end")).withColumn(
+        "_begin", F.coalesce(F.max("_end").over(earlier), F.lit(0))
+    ).where("_end > _begin")
+    run = lambda offset: F.floor(offset / OFFSET_RUN)
+    ranges = ranges.withColumn("_run", F.explode(F.sequence(run(F.col("_begin")), run(F.col("_end") - 1))))
+    met = rows.withColumn("_run", run(F.col("offset"))).join(ranges, [*PARTITION_ID, "_run"]).where("offset >= _begin and offset < _end")
+    wait = (F.unix_micros("commit_ts") - F.unix_micros("timestamp")).alias("_us")
+    waits = met.select("group_id", "topic", "day", wait).withColumn("_ms", F.expr("_us div 1000")).groupBy("group_id", "topic", "day").agg(
+        F.count(F.lit(1)).alias("delivered"), F.avg("_ms").alias("avg_wait_ms"), F.max("_ms").alias("max_wait_ms")
+    )
+    arrived = rows.groupBy(*PARTITION_ID, "day").agg(F.count(F.lit(1)).alias("_n"))
+    total = arrived.join(commits.select(*own).distinct(), PARTITION_ID).groupBy("group_id", "topic", "day").agg(F.sum("_n").alias("records"))
+    return total.join(waits, ["group_id", "topic", "day"], "left").select(
+        "group_id", "topic", "day", "records", F.coalesce("delivered", F.lit(0)).alias("delivered"), "avg_wait_ms", "max_wait_ms"
+    )
+
+
+def consumer_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long records wait until a consumer group has committed past them."""
+    return delivery_delay_view(read_records(spark, root), read_offset_commits(spark, root))
+
+
+def commit_read(read: DataFrame, group: str, path: str) -> None:
+    """Appends ``group``'s commits for the processed records ``read`` to the commit table at ``path``.
+
+    Call it once they are processed: the next :func:`resume_view` then starts after them.
+    """
+    next_commits(read, group).write.mode("append").parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the plain tables (DuckDB dialect).
 
@@ -140,3 +185,17 @@ FROM topic_records r
 LEFT JOIN latest l ON r.topic = l.topic AND r."partition" = l."partition" AND l.rn = 1
 WHERE l.committed_offset IS NULL OR r."offset" >= l.committed_offset
 """
+
+CONSUMER_DELIVERY_DELAY_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM consumer_offsets),
+d AS (
+    SELECT g.group_id, r.topic, r."partition", r."offset", any_value(r."timestamp") AS arrived, min(c.commit_ts) AS delivered_at
+    FROM r JOIN g USING (topic, "partition")
+    LEFT JOIN consumer_offsets c ON c.group_id = g.group_id AND c.topic = r.topic
+         AND c."partition" = r."partition" AND c.committed_offset > r."offset"
+    GROUP BY g.group_id, r.topic, r."partition", r."offset"
+), w AS (SELECT *, trunc((epoch_us(delivered_at) - epoch_us(arrived)) / 1000)::BIGINT AS wait FROM d)
+SELECT group_id, topic, (arrived AT TIME ZONE 'UTC')::DATE AS day, count(*), count(delivered_at), avg(wait), max(wait)
+FROM w GROUP BY ALL
+"""

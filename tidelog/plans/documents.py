@@ -11,7 +11,7 @@ summaries are partial (map-side) aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonvalues as J
@@ -384,32 +384,35 @@ def update_sessions_view(records: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     """Bursts of change per document: maximal runs of events whose consecutive
     cluster times differ by at most ``gap_seconds``.
 
-    Uses Spark's ``session_window``; a window of gap g joins events less than g
-    apart, so the gap is widened by one microsecond to join events exactly
-    ``gap_seconds`` apart. Sessions are merged within each input partition
-    before the shuffle (``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``),
-    so a busy document sends its partial sessions, not its events.
+    Events of one document in the same stretch of ``gap_seconds`` always share a session,
+    so they are first added up per stretch (partly before the shuffle). A busy document
+    then has at most one row for each stretch of the log's time span.
     """
     ev = E.read_events(records, members=("_id", "clusterTime", "ns", "documentKey"))
     rows = ev.select(
         "topic", "partition", "offset", E.token().alias("token"), E.cluster_seconds().alias("t"),
         E.namespace_coll().alias("coll"), E.document_key().alias("document_id"),
     ).where(F.col("coll").isNotNull() & F.col("document_id").isNotNull() & F.col("t").isNotNull())
-    rows = E.first_copies(rows).withColumn("ts", TC.epoch_timestamp(F.col("t")))
-    return sessions_of(rows, gap_seconds)
+    return sessions_of(E.first_copies(rows), gap_seconds)
 
 
 def sessions_of(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    gap = F.lit(f"{gap_seconds} seconds 1 microsecond")
-    grouped = rows.groupBy(*DOC, F.session_window("ts", gap).alias("w")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("event_count")
+    """Sessions of events with a cluster time ``t``; times outside the calendar are left out."""
+    timed = rows.where(TC.epoch_timestamp(F.col("t")).isNotNull())
+    stretches = timed.groupBy(*DOC, F.floor(F.col("t") / gap_seconds).alias("_stretch")).agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    return grouped.select(*DOC, "session_start", "session_end", "event_count")
+    in_order = Window.partitionBy(*DOC).orderBy("_stretch")
+    starts = F.coalesce(F.col("_first") - F.lag("_last").over(in_order) > gap_seconds, F.lit(True))
+    numbered = stretches.withColumn("_starts", starts.cast("int")).withColumn("_session", F.sum("_starts").over(in_order))
+    return numbered.groupBy(*DOC, "_session").agg(
+        TC.epoch_timestamp(F.min("_first")).alias("session_start"), TC.epoch_timestamp(F.max("_last")).alias("session_end"),
+        F.sum("_n").alias("event_count"),
+    ).drop("_session")
 
 
 def document_update_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Session windows of each document's events separated by gaps over 30 minutes."""
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     return update_sessions_view(read_records(spark, root))
 
 

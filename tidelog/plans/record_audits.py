@@ -18,7 +18,7 @@ from ..functions.framing import with_unframed
 from ..operators import events as E
 from ..schemas import SALES_TOPIC
 from ..sinks import append_new
-from ..sources import read_records, read_registry
+from ..sources import read_records, read_registry, read_registry_log
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -207,6 +207,47 @@ def compacted_topic_view(spark: SparkSession, root: str) -> DataFrame:
     return compacted_view(read_records(spark, root))
 
 
+def busy_keys_view(records: DataFrame) -> DataFrame:
+    """Records per message key and their share of the partition; null keys are one group.
+
+    Counts are partial aggregates, and partition totals are summed from them, so a
+    busy key or partition never gathers in one task.
+    """
+    counts = records.select(*RECORD_ID, "key").dropDuplicates(RECORD_ID).groupBy("topic", "partition", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("topic", "partition").agg(F.sum("records").alias("_all"))
+    return counts.join(totals, ["topic", "partition"]).select("topic", "partition", "key", "records", (F.col("records") / F.col("_all")).alias("share"))
+
+
+def busy_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Share of records per message key and partition, to find keys that dominate a partition."""
+    return busy_keys_view(read_records(spark, root))
+
+
+def schema_changes_view(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Each time a schema version was registered, deleted or restored, with the records
+    written under its schema until the version's next change."""
+    version = Window.partitionBy("subject", "version")
+    in_order = version.orderBy("logged_at", "log_offset")
+    before = F.lag("is_deleted").over(in_order)
+    changes = log.withColumn("_new", before.isNull() | (before != F.col("is_deleted"))).where("_new").select(
+        "log_offset", "subject", "version", "schema_id", F.when(F.col("is_deleted"), "deleted").otherwise("registered").alias("change"),
+        F.col("logged_at").alias("changed_at"), F.lead("logged_at").over(in_order).alias("next_change_at"),
+    )
+    framed = with_unframed(records.select(*RECORD_ID, "timestamp", "value")).where("schema_id is not null").select(
+        *RECORD_ID, "timestamp", "schema_id", F.concat("topic", F.lit("-value")).alias("subject")
+    ).dropDuplicates(RECORD_ID)
+    during = (F.col("timestamp") >= F.col("changed_at")) & (F.col("next_change_at").isNull() | (F.col("timestamp") < F.col("next_change_at")))
+    written = framed.join(changes, ["subject", "schema_id"]).where(during).groupBy("log_offset").agg(
+        F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("last_record_at")
+    )
+    return changes.join(written, "log_offset", "left").withColumn("records", F.coalesce("records", F.lit(0)))
+
+
+def registry_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each schema version was registered, deleted and restored, with the records written after each change."""
+    return schema_changes_view(read_records(spark, root), read_registry_log(spark, root))
+
+
 KEY_SCHEMA = "_id variant"
 
 
@@ -374,3 +415,38 @@ SELECT topic, "partition", key, "offset", value, "timestamp"
 FROM ranked
 WHERE rn = 1 AND value IS NOT NULL
 """
+
+BUSY_KEY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_records)
+SELECT topic, "partition", key, count(*) AS records,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic, "partition") AS share
+FROM r GROUP BY topic, "partition", key
+"""
+
+REGISTRY_SCHEMA_CHANGES_SQL = """
+WITH marked AS (
+    SELECT *, lag(is_deleted) OVER (PARTITION BY subject, version ORDER BY logged_at, log_offset) AS before
+    FROM registry_log
+), changes AS (
+    SELECT *, lead(logged_at) OVER (PARTITION BY subject, version ORDER BY logged_at, log_offset) AS next_change_at
+    FROM marked WHERE before IS DISTINCT FROM is_deleted
+), framed AS (
+    -- a, b, c: the bytes of the body's length, of which those up to the first below 128 count
+    SELECT DISTINCT topic, "partition", "offset", "timestamp",
+           ('0x' || substr(hex(value), 3, 8))::BIGINT AS schema_id
+    FROM (SELECT *, ('0x' || substr(hex(value), 11, 2))::INT AS a, ('0x0' || substr(hex(value), 13, 2))::INT AS b,
+                 ('0x0' || substr(hex(value), 15, 2))::INT AS c
+          FROM topic_records WHERE hex(value) LIKE '00%' AND octet_length(value) >= 6)
+    WHERE CASE WHEN a < 128 THEN a = 2 * (octet_length(value) - 6)
+               WHEN b < 128 THEN a - 128 + 128 * b = 2 * (octet_length(value) - 7)
+               WHEN c < 128 THEN a - 128 + 128 * (b - 128) + 16384 * c = 2 * (octet_length(value) - 8) END
+)
+SELECT log_offset, any_value(c.subject), any_value(version), any_value(c.schema_id),
+       CASE WHEN any_value(is_deleted) THEN 'deleted' ELSE 'registered' END AS change,
+       any_value(logged_at) AS changed_at, any_value(next_change_at),
+       count(f."offset") AS records, max(f."timestamp") AS last_record_at
+FROM changes c LEFT JOIN framed f
+  ON f.schema_id = c.schema_id AND f.topic || '-value' = c.subject
+ AND f."timestamp" >= logged_at AND (next_change_at IS NULL OR f."timestamp" < next_change_at)
+GROUP BY log_offset
+"""

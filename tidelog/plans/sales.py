@@ -140,6 +140,23 @@ def product_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     return product_sales_daily_view(read_records(spark, root, SALES_TOPIC))
 
 
+def refund_lines_view(records: DataFrame) -> DataFrame:
+    """Days and products with refunds (order lines of a negative amount), netted against the other lines."""
+    refund = F.coalesce(F.col("amount") < 0, F.lit(False))
+    daily = order_lines(records).groupBy("day", "product").agg(
+        F.count_if(refund).alias("refund_lines"),
+        F.sum(F.when(refund, F.col("amount"))).cast(MONEY).alias("refund_amount"),
+        F.count_if(~refund).alias("other_lines"),
+        F.coalesce(F.sum(F.when(~refund, F.col("amount"))), F.lit(0)).cast(MONEY).alias("other_amount"),
+    ).where("refund_lines > 0")
+    return daily.withColumn("net_amount", (F.col("other_amount") + F.col("refund_amount")).cast(MONEY))
+
+
+def refund_lines_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds per product and day, netted against the other order lines."""
+    return refund_lines_view(read_records(spark, root, SALES_TOPIC))
+
+
 def product_revenue_rank_view(records: DataFrame) -> DataFrame:
     lines = order_lines(records).where(F.col("product").isNotNull())
     per = lines.groupBy("product").agg(

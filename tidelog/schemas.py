@@ -69,6 +69,18 @@ REGISTRY_SCHEMA = StructType(
     ]
 )
 
+REGISTRY_LOG_SCHEMA = StructType(
+    [
+        StructField("log_offset", LongType()),
+        StructField("logged_at", TimestampType()),
+        StructField("subject", StringType()),
+        StructField("version", IntegerType()),
+        StructField("schema_id", IntegerType()),
+        StructField("schema_text", StringType()),
+        StructField("is_deleted", BooleanType()),
+    ]
+)
+
 # Top-level members of a change event. Each is parsed as VARIANT so that its JSON
 # type stays visible (a quoted number is not a number, an object is not text).
 ENVELOPE_MEMBERS = (

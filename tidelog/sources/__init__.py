@@ -5,6 +5,7 @@ from .tables import (
     read_offset_commits,
     read_records,
     read_registry,
+    read_registry_log,
     read_snapshot,
     stream_live_messages,
     stream_records,
@@ -16,6 +17,7 @@ __all__ = [
     "read_offset_commits",
     "read_records",
     "read_registry",
+    "read_registry_log",
     "read_snapshot",
     "stream_live_messages",
     "stream_records",

@@ -14,6 +14,7 @@ from ..schemas import (
     LIVE_MESSAGE_SCHEMA,
     OFFSET_COMMIT_SCHEMA,
     RECORD_SCHEMA,
+    REGISTRY_LOG_SCHEMA,
     REGISTRY_SCHEMA,
     SNAPSHOT_SCHEMA,
 )
@@ -88,3 +89,7 @@ def read_offset_commits(spark: SparkSession, root: str) -> DataFrame:
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(table_path(root, "registry_schemas"))
+
+
+def read_registry_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(REGISTRY_LOG_SCHEMA).parquet(table_path(root, "registry_log"))
