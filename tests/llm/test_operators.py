@@ -121,9 +121,9 @@ def test_near_copies_equal_all_pairs(spark):
     assert got == {k: (len(sets[k]), name[k], name[k] == k) for k in sets}
 
 
-def test_passages_equal_brute_force(spark):
-    got = {r["doc_id"]: r for r in passage_dedup.remove_repeats(frame(spark), "doc_id").collect()}
-    raw, first = {k: t.encode() for k, t in TEXTS.items()}, {}
+def _check_passages(docs, texts):
+    got = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs, "doc_id").collect()}
+    raw, first = {k: t.encode() for k, t in texts.items()}, {}
     for key, b in sorted(raw.items()):
         for i in range(len(b) - 49):
             first.setdefault(b[i:i + 50], key)
@@ -133,6 +133,17 @@ def test_passages_equal_brute_force(spark):
         assert (got[key]["n_removed"], got[key]["n_spans"]) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_passages_equal_brute_force(spark):
+    _check_passages(frame(spark), TEXTS)
+
+
+def test_passage_goes_from_all_its_places(spark):
+    line = prose(5, 60)
+    texts = {1: prose(6, 9) + line, 2: line + prose(7, 30) + line + prose(8, 30) + line, 3: prose(9, 9) + line + line}
+    apart = [frame(spark, [(k, t, None, None)]) for k, t in texts.items()]  # a task for each text
+    _check_passages(apart[0].union(apart[1]).union(apart[2]), texts)
+
+
 def _ids(file, text):
     from tokenizers import Tokenizer
 

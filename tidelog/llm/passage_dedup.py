@@ -7,8 +7,8 @@ out of reach, so only those are sorted that can matter:
    those it holds; equal passages have equal anchors. Anchors are counted over the
    corpus, and most occur once, which settles the passages around them.
 2. The text around each repeated anchor goes to the task that owns the anchor.
-   Equal pieces that meet before are sent once, for the earliest document; the
-   others are known to repeat it.
+   Equal pieces that meet before are sent once, with all their places in the
+   earliest document; those in others are known to repeat it.
 3. There the suffixes that start passages are sorted. A suffix has an earlier match
    of ``length`` bytes (its longest previous factor reaches that) exactly if, in
    this order, the nearest suffix of an earlier document before or after it agrees
@@ -39,7 +39,10 @@ SORTED = 1 << 18
 #: Ranges of anchors for each shuffle partition: pieces weigh more than the text they come from.
 FINER = 4
 
-_FIELDS = {"anchor": np.uint64, "key": np.int64, "code": np.int64, "start": np.int64, "size": np.int64}
+_PIECE = {"anchor": np.uint64, "key": np.int64, "size": np.int64, "places": np.int64}
+#: Where a piece stands: the text's code and the byte, one entry for each of its ``places``.
+_PLACE = {"code": np.int64, "start": np.int64}
+_FIELDS = _PIECE | _PLACE
 _SPAN = np.dtype([("key", np.int64), ("code", np.int64), ("start", np.int64), ("end", np.int64)])
 
 
@@ -88,7 +91,7 @@ def _joined(key: np.ndarray, code: np.ndarray, start: np.ndarray, end: np.ndarra
 
 
 def _earlier(pieces: dict[str, np.ndarray], data: np.ndarray, length: int) -> np.ndarray:
-    """The spans of the pieces that a document with a smaller key has too."""
+    """The spans of the pieces that a document with a smaller key has too; ``key`` is the piece's number, and they count from its start."""
     size = pieces["size"]
     starts = size - length + 1
     at = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
@@ -99,8 +102,19 @@ def _earlier(pieces: dict[str, np.ndarray], data: np.ndarray, length: int) -> np
     agrees = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     first = np.minimum.reduceat(key, agrees)
     hit = order[key > np.repeat(first, np.diff(np.append(agrees, len(key))))]
-    own, begin = piece[hit], pieces["start"][piece[hit]] + at[hit]
-    return _joined(pieces["key"][own], pieces["code"][own], begin, begin + length)
+    return _joined(piece[hit], np.zeros(len(hit), dtype=np.int64), at[hit], at[hit] + length)
+
+
+def _placed(spans: np.ndarray, key: np.ndarray, places: np.ndarray, code: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The spans of numbered pieces at every place of each piece."""
+    piece = spans["key"]
+    times, begin = places[piece], (np.cumsum(places) - places)[piece]
+    out = np.repeat(spans, times)
+    out["key"], out["code"] = np.repeat(key[piece], times), _pieces(code, begin, times)
+    shift = _pieces(start, begin, times)
+    out["start"] += shift
+    out["end"] += shift
+    return out
 
 
 def _named(key: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -124,23 +138,26 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
 
     def gather(batches):
         def flush():
-            pieces = {x: np.concatenate([h[0][x] for h in held]) for x in _FIELDS}
+            pieces = {x: np.concatenate([h[0][x] for h in held]) for x in held[0][0]}
             data = np.concatenate([h[1] for h in held])
             begin = np.cumsum(pieces["size"]) - pieces["size"]
             content = np.concatenate([h[2] for h in held])
             order = np.lexsort((pieces["key"], content))
-            first = np.concatenate(([True], content[order][1:] != content[order][:-1]))
-            earliest = pieces["key"][order][first][np.cumsum(first) - 1]
-            again = order[pieces["key"][order] > earliest]
+            key = pieces["key"][order]
+            first = np.flatnonzero(np.concatenate(([True], content[order][1:] != content[order][:-1])))
+            later = key > np.repeat(key[first], np.diff(np.append(first, len(key))))
+            again, places = order[later], np.add.reduceat((~later).astype(np.int64), first)
             known = _joined(*(pieces[x][again] for x in ("key", "code", "start")), (pieces["start"] + pieces["size"])[again])
+            by_anchor = np.argsort(pieces["anchor"][order[first]], kind="stable")
+            first, places = first[by_anchor], places[by_anchor]
             sent = order[first]
-            sent = sent[np.argsort(pieces["anchor"][sent], kind="stable")]
             cuts = [0, *np.searchsorted(pieces["anchor"][sent], edges(parts)), len(sent)]
             shares = np.linspace(0, len(known), parts + 1).astype(np.int64)
             rows = []
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                own = sent[a:b]
-                rows.append((part, *(pieces[x][own].tobytes() for x in _FIELDS), _pieces(data, begin[own], pieces["size"][own]).tobytes(), known[shares[part]:shares[part + 1]].tobytes()))
+                own, every = sent[a:b], _pieces(order, first[a:b], places[a:b])
+                fields = {x: pieces[x][own] for x in ("anchor", "key", "size")} | {"places": places[a:b]} | {x: pieces[x][every] for x in _PLACE}
+                rows.append((part, *(fields[x].tobytes() for x in _FIELDS), _pieces(data, begin[own], pieces["size"][own]).tobytes(), known[shares[part]:shares[part + 1]].tobytes()))
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=["part", *_FIELDS, "data", "known"])
 
         anchors, held, size = table(folder, parts), [], 0
@@ -171,8 +188,10 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
         heads = np.flatnonzero(np.concatenate((np.ones(min(len(anchor), 1), dtype=bool), anchor[1:] != anchor[:-1])))
         full = (np.cumsum(size - length + 1) // SORTED)[heads]
         cuts = [*heads[np.concatenate((np.ones(min(len(heads), 1), dtype=bool), full[1:] != full[:-1]))], len(order)]
-        found = [_earlier({x: pieces[x][order[a:b]] for x in _FIELDS}, _pieces(data, begin[a:b], size[a:b]), length) for a, b in zip(cuts, cuts[1:])]
-        spans = np.concatenate((spans, *found))
+        found = [_earlier({x: pieces[x][order[a:b]] for x in ("key", "size")}, _pieces(data, begin[a:b], size[a:b]), length) for a, b in zip(cuts, cuts[1:])]
+        for own, a in zip(found, cuts):
+            own["key"] = order[a + own["key"]]
+        spans = np.concatenate((spans, *(_placed(own, *(pieces[x] for x in ("key", "places", "code", "start"))) for own in found)))
         spans = _joined(*(spans[x] for x in _SPAN.names))
         name = _named(spans["key"].copy(), spans["code"].copy())
         part = np.searchsorted(edges(parts), name, side="right").astype(np.int32)
