@@ -121,6 +121,13 @@ def test_near_copies_equal_all_pairs(spark):
     assert got == {k: (len(sets[k]), name[k], name[k] == k) for k in sets}
 
 
+def test_documents_are_scored_by_two_words_of_context(spark, scratch):
+    texts = ["a x b", "c x d"] * 20 + ["a x b", "a x d"]  # only the word before x tells what follows it
+    frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]).write.parquet(f"{scratch}/documents.parquet")
+    *_, likely, unlikely = (r["score"] for r in lm_scoring.score_documents(spark, scratch).orderBy("doc_id").collect())
+    assert likely > unlikely + 0.5
+
+
 def _check_passages(docs, texts):
     got = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs, "doc_id").collect()}
     raw, first = {k: t.encode() for k, t in texts.items()}, {}

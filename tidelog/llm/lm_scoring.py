@@ -83,6 +83,6 @@ def held_out(key: str, folds: int) -> Column:
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Scores every document with a model of the nine tenths that are not held out."""
+    """Scores every document with a model of three-word runs in the nine tenths that are not held out."""
     documents = spark.read.parquet(table_path(root, "documents")).select("doc_id", held_out("doc_id", 10).alias("held_out"), "text")
-    return score_texts(documents, train_word_model(documents.where(~F.col("held_out"))))
+    return score_texts(documents, train_word_model(documents.where(~F.col("held_out")), order=3))
