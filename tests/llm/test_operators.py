@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 from zlib import crc32
@@ -83,6 +84,15 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert kept == set(range(60))
 
 
+def test_noise_does_not_make_itself_likely(spark):
+    r = random.Random(1)  # words of random letters, made up for the test
+    noise = " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(3000))
+    rows = [(i, prose(i, 150), "en", "") for i in range(60)] + [(99, noise, "en", "")]
+    got = {r["doc_id"]: r for r in quality_rules.judge_quality(frame(spark, rows)).collect()}
+    assert {k for k, row in got.items() if row["kept"]} == set(range(60))
+    assert got[99]["log_perplexity"] > 1.2  # guessing among the letters costs 1.4
+
+
 @pytest.mark.parametrize("digest", [exact_dedup._sha256, lambda c: c.substr(1, 1)])
 def test_exact_copies_also_where_digests_meet(spark, digest):
     got = exact_dedup.find_copies(frame(spark), "doc_id", digest=digest).collect()

@@ -47,11 +47,12 @@ def _counts_of_counts(counts: np.ndarray) -> dict[str, float]:
 
 def _discounts(figures: dict[str, float]) -> np.ndarray:
     """What counts of 0, 1, 2 and 3 or more give up."""
-    n = [figures.get(f"with {i}", 0.0) for i in range(5)]
+    n, usual = [figures.get(f"with {i}", 0.0) for i in range(5)], np.array([0.0, 0.5, 0.75, 0.75])
     if not all(n[1:]):  # too little text to estimate from
-        return np.array([0.0, 0.5, 0.75, 0.75])
+        return usual
     y = n[1] / (n[1] + 2 * n[2])
-    return np.clip([0.0, *(i - (i + 1) * y * n[i + 1] / n[i] for i in (1, 2, 3))], 0.0, [0.0, 1.0, 2.0, 3.0])
+    found = np.array([0.0, *(i - (i + 1) * y * n[i + 1] / n[i] for i in (1, 2, 3))])
+    return np.where(found > 0, found, usual)  # giving up nothing would leave unseen tokens without any probability
 
 
 def _given_up(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -4,13 +4,15 @@ The rules reject texts that are very short or repeat themselves. The rest is
 judged by a Kneser-Ney model of the characters of each language
 (:mod:`kneser_ney`): a text whose perplexity lies far below its language's usual
 range is boilerplate, one far above is noise. The model learns from texts that
-look like plain prose, so that junk cannot make itself likely.
+look like plain prose. Each half of a language's texts, dealt by their content, has
+a model of its own that judges the other half, so that no text makes itself likely.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,29 +94,30 @@ def _is_prose(block: Block) -> np.ndarray:
 
 
 def _count_windows(texts: DataFrame, text: str) -> DataFrame:
-    """``(tongue, packed, times, prose)``: how often each run of bytes occurs in a language, and how often in prose."""
+    """``(tongue, packed, prose_0, prose_1)``: each run of bytes in a language, and how often the prose of either half has it."""
     def added(parts):
         packed, back = np.unique(np.concatenate([p for p, _, _ in parts]), return_inverse=True)
         return packed, *(np.bincount(back, weights=np.concatenate(x), minlength=len(packed)) for x in list(zip(*parts))[1:])
 
     def sent(held):
         for tongue, parts in held.items():
-            packed, times, prose = added(parts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(packed), tongue)), pa.array(packed.view(np.int64)), pa.array(times.astype(np.int64)), pa.array(prose.astype(np.int64))],
-                                             names=["tongue", "packed", "times", "prose"])
+            packed, *prose = added(parts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(packed), tongue)), pa.array(packed.view(np.int64)), *(pa.array(x.astype(np.int64)) for x in prose)],
+                                             names=["tongue", "packed", "prose_0", "prose_1"])
 
     def count(batches):
         held, size = {}, 0
         for batch in batches:
-            tongues = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1)):
+            tongues, halves = (batch.column(i).to_numpy() for i in (0, 1))
+            for block in text_blocks(batch.column(2)):
                 packed, row = _windows(block)
-                spoken, good = tongues[block.first:block.first + block.rows][row], _is_prose(block)[row]
+                own_rows = slice(block.first, block.first + block.rows)
+                spoken, learner = tongues[own_rows][row], np.where(_is_prose(block), halves[own_rows], -1)[row]
                 for tongue in np.unique(spoken):
                     own = spoken == tongue
-                    for prose in (False, True):
-                        p, n = np.unique(packed[own & (good == prose)], return_counts=True)
-                        held.setdefault(int(tongue), []).append((p, n, n * prose))
+                    for half in (-1, 0, 1):  # -1: not prose, so no model learns from it
+                        p, n = np.unique(packed[own & (learner == half)], return_counts=True)
+                        held.setdefault(int(tongue), []).append((p, n * (half == 0), n * (half == 1)))
                         size += len(p)
                 if size > HELD:
                     held = {tongue: [added(parts)] for tongue, parts in held.items()}
@@ -124,33 +127,34 @@ def _count_windows(texts: DataFrame, text: str) -> DataFrame:
                         held, size = {}, 0
         yield from sent(held)
 
-    counted = texts.select("tongue", text).mapInArrow(count, "tongue long, packed long, times long, prose long")
-    return counted.groupBy("tongue", "packed").agg(F.sum("times").alias("times"), F.sum("prose").alias("prose"))
+    counted = texts.select("tongue", "half", text).mapInArrow(count, "tongue long, packed long, prose_0 long, prose_1 long")
+    return counted.groupBy("tongue", "packed").agg(F.sum("prose_0").alias("prose_0"), F.sum("prose_1").alias("prose_1"))
 
 
-def _spelled(batch: pa.RecordBatch) -> Sequences:
-    """Each counted run of bytes as one sequence whose last byte is scored."""
+def _spelled(batch: pa.RecordBatch, half: int) -> Sequences:
+    """Each counted run of bytes as one sequence whose last byte is scored, in the language as one half has it."""
     tongue, packed = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
     shifts = np.arange(8 * (ORDER - 1), -1, -8, dtype=np.uint64)
-    codes = mix((packed[:, None] >> shifts & np.uint64(0xFF)) + np.uint64(1)) ^ mix(tongue)[:, None]
-    return Sequences(codes.ravel(), np.arange(ORDER - 1, codes.size, ORDER), batch.column(3).to_numpy().astype(np.float64))
+    codes = mix((packed[:, None] >> shifts & np.uint64(0xFF)) + np.uint64(1)) ^ mix(tongue + np.uint64(half))[:, None]
+    return Sequences(codes.ravel(), np.arange(ORDER - 1, codes.size, ORDER), batch.column(2 + half).to_numpy().astype(np.float64))
 
 
 def _likely(texts: DataFrame, text: str, folder: str, parts: int) -> str:
-    """Trains the character model and stores log10 of the probability of each run's last byte; returns the table's folder."""
+    """Trains the character models and stores log10 of the probability of each run's last byte by either; returns the table's folder."""
     counted = f"{folder}/windows"
     _count_windows(texts, text).write.parquet(counted)
     runs = texts.sparkSession.read.parquet(counted)
 
     def read(batch):
-        yield _spelled(batch)
+        for half in (0, 1):
+            yield _spelled(batch.filter(pc.greater(batch.column(2 + half), 0)), half)
 
-    model = train(runs.where("prose > 0"), read, ORDER, f"{folder}/model", parts)
+    model = train(runs.where("prose_0 > 0 or prose_1 > 0"), read, ORDER, f"{folder}/model", parts)
 
     def score(batches):
-        yield from blocks(((chain(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy().view(np.uint64)), [model.score(_spelled(b))[0]]) for b in batches), parts)
+        yield from blocks(((chain(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy().view(np.uint64)), [model.score(_spelled(b, half))[0] for half in (0, 1)]) for b in batches), parts)
 
-    store(runs.mapInArrow(score, BLOCKS_DDL), f"{folder}/likely", parts, lambda codes, sums: ({"log_p": sums[0].astype(np.float32)}, {}))
+    store(runs.mapInArrow(score, BLOCKS_DDL), f"{folder}/likely", parts, lambda codes, sums: ({f"log_p_{half}": sums[half].astype(np.float32) for half in (0, 1)}, {}))
     return f"{folder}/likely"
 
 
@@ -159,8 +163,8 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang",
 
     ``base_failed`` marks texts of under 50 words and texts of which more than half
     the words lie in three-word runs that occur again. ``kept`` is false for these
-    and for texts outside ``perplexity_low`` to ``perplexity_high``, their language's
-    range in log10. Null texts count as empty, so they fail; null is a language of
+    and for texts outside ``perplexity_low`` to ``perplexity_high``, the range in log10
+    of those texts of their language that the same model judges. Null texts count as empty, so they fail; null is a language of
     its own. A column named like an added one is replaced. Without ``keep_text`` the
     result lacks the text, which then need not be written again.
     """
@@ -168,36 +172,38 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang",
     folder, parts = work_dir(spark, "quality"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in texts.columns if c not in _ADDED]
     tongue = F.xxhash64(F.col(language).cast("string"))
-    spoken = texts.select(*others).withColumn("tongue", tongue)
+    spoken = texts.select(*others).withColumns({"tongue": tongue, "half": F.xxhash64(text).bitwiseAND(1)})
     likely = _likely(spoken, text, folder, parts)
     at = others.index(text)
 
     def measure(batches):
         known = table(likely, parts)
         for batch in batches:
-            tongues, found = batch.column(len(others)).to_numpy().view(np.uint64), []
+            tongues, halves, found = batch.column(len(others)).to_numpy().view(np.uint64), batch.column(len(others) + 1).to_numpy(), []
             for block in text_blocks(batch.column(at)):
                 packed, row = _windows(block)
-                log_p, = known.find(chain(tongues[block.first:block.first + block.rows][row], packed), "log_p")
+                own_rows = slice(block.first, block.first + block.rows)
+                by_first, by_second = known.find(chain(tongues[own_rows][row], packed), "log_p_0", "log_p_1")
+                log_p = np.where(halves[own_rows][row] == 0, by_second, by_first)
                 total = np.bincount(row, weights=log_p, minlength=block.rows)
                 found.append([*_rule_counts(block), -total / np.maximum(np.bincount(row, minlength=block.rows), 1)])
             figures = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0)] * (len(_STATS) + 1)
             columns = [pa.array(x, pa.int64()) for x in figures[:-1]] + [pa.array(figures[-1], pa.float64())]
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(others)] + columns, names=others + list(_ADDED[:len(columns)]))
+            yield pa.RecordBatch.from_arrays(batch.columns[:len(others)] + columns + [batch.column(len(others) + 1)], names=others + list(_ADDED[:len(columns)]) + ["_half"])
 
-    fields = list(texts.select(*others).schema) + [T.StructField(c, T.LongType()) for c in _STATS] + [T.StructField("log_perplexity", T.DoubleType())]
+    fields = list(texts.select(*others).schema) + [T.StructField(c, T.LongType()) for c in _STATS] + [T.StructField("log_perplexity", T.DoubleType()), T.StructField("_half", T.LongType())]
     carried = [c for c in others if keep_text or c != text]
-    spoken.mapInArrow(measure, T.StructType(fields)).select(*carried, *_STATS, "log_perplexity").write.parquet(f"{folder}/measured")
+    spoken.mapInArrow(measure, T.StructType(fields)).select(*carried, *_STATS, "log_perplexity", "_half").write.parquet(f"{folder}/measured")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = spark.read.parquet(f"{folder}/measured").withColumns({"base_failed": failed, "_tongue": tongue})
 
     sound = measured.where(~F.col("base_failed"))
-    middle = sound.groupBy("_tongue").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("_q"))
+    middle = sound.groupBy("_tongue", "_half").agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("_q"))
     spread = F.greatest(F.lit(WIDTH) * (F.col("_q")[2] - F.col("_q")[0]) / 1.349, F.lit(LEAST_WIDTH))
-    middle.select("_tongue", (F.col("_q")[1] - spread).alias("perplexity_low"), (F.col("_q")[1] + spread).alias("perplexity_high")).write.parquet(f"{folder}/ranges")
-    ranges = spark.read.parquet(f"{folder}/ranges")  # one row for each language: the planner sees its size and need not shuffle the texts
+    middle.select("_tongue", "_half", (F.col("_q")[1] - spread).alias("perplexity_low"), (F.col("_q")[1] + spread).alias("perplexity_high")).write.parquet(f"{folder}/ranges")
+    ranges = spark.read.parquet(f"{folder}/ranges")  # two rows for each language: the planner sees its size and need not shuffle the texts
     usual = F.col("log_perplexity").between(F.col("perplexity_low"), F.col("perplexity_high"))
-    return measured.join(ranges, "_tongue", "left").withColumn("kept", F.coalesce(~F.col("base_failed") & usual, F.lit(False))).drop("_tongue")
+    return measured.join(ranges, ["_tongue", "_half"], "left").withColumn("kept", F.coalesce(~F.col("base_failed") & usual, F.lit(False))).drop("_tongue", "_half")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
