@@ -138,8 +138,8 @@ def test_documents_are_scored_by_two_words_of_context(spark, scratch):
     assert likely > unlikely + 0.5
 
 
-def _check_passages(docs, texts):
-    got = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs, "doc_id").collect()}
+def _check_passages(docs, texts, **settings):
+    got = {r["doc_id"]: r for r in passage_dedup.remove_repeats(docs, "doc_id", **settings).collect()}
     raw, first = {k: t.encode() for k, t in texts.items()}, {}
     for key, b in sorted(raw.items()):
         for i in range(len(b) - 49):
@@ -154,6 +154,11 @@ def test_passages_equal_brute_force(spark):
     _check_passages(frame(spark), TEXTS)
 
 
+@pytest.mark.parametrize("often", [2, 5])
+def test_passages_around_frequent_anchors(spark, often):
+    _check_passages(frame(spark), TEXTS, often=often)
+
+
 def test_passage_goes_from_all_its_places(spark):
     line = prose(5, 60)
     texts = {1: prose(6, 9) + line, 2: line + prose(7, 30) + line + prose(8, 30) + line, 3: prose(9, 9) + line + line}

@@ -13,7 +13,10 @@ out of reach, so only those are sorted that can matter:
    of ``length`` bytes (its longest previous factor reaches that) exactly if, in
    this order, the nearest suffix of an earlier document before or after it agrees
    on those bytes.
-4. The matched stretches are stored by text in the session's shared folder, where the
+4. Around an anchor that occurs very often, too many suffixes would meet in one task.
+   There the smallest key of each passage is stored by the passage's 64-bit code,
+   and every text looks up its own.
+5. The matched stretches are stored by text in the session's shared folder, where the
    tasks that cut the texts map them; so no whole text is ever shuffled.
 """
 
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import table_path
-from .hash_tables import BLOCKS_DDL, blocks, edges, save_array, store, table
+from .hash_tables import BLOCKS_DDL, Table, blocks, edges, save_array, store, table
 from .textbytes import Block, chain, span_codes, text_blocks
 
 ANCHOR = 24
@@ -36,6 +39,10 @@ ANCHOR = 24
 GATHER = 8 << 20
 #: Suffixes that are sorted at once; those of one anchor stay together.
 SORTED = 1 << 18
+#: Pieces around one anchor that may meet in one task; their suffixes are then about ``SORTED``.
+OFTEN = 1 << 13
+#: Passages that a task gathers before it sends the smallest key of each.
+PASSAGES = 1 << 19
 #: Ranges of anchors for each shuffle partition: pieces weigh more than the text they come from.
 FINER = 4
 
@@ -117,11 +124,76 @@ def _placed(spans: np.ndarray, key: np.ndarray, places: np.ndarray, code: np.nda
     return out
 
 
+def _passages(block: Block, row: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passage of some runs: its text, start and code."""
+    count = last - first + 1
+    start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+    return np.repeat(row, count), start, span_codes(block.data, start, start + length, fold=False)
+
+
+def _key_range(codes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order with the smallest and the largest key of each."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(codes), 1), dtype=bool), codes[1:] != codes[:-1])))
+    if not len(first):
+        return codes, low, high
+    return codes[first], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
+
+
+def _store_smallest_keys(texts: DataFrame, anchors_in: str, folder: str, parts: int, length: int) -> None:
+    """Stores the smallest key of each passage around a very frequent anchor, if several keys have it."""
+
+    def gather(batches):
+        def flush():
+            found = _key_range(*(np.concatenate(x) for x in zip(*held)))
+            cuts = [0, *np.searchsorted(found[0], edges(parts)), len(found[0])]
+            rows = [(part, *(x[a:b].tobytes() for x in found)) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=["part", "codes", "low", "high"])
+
+        anchors, held, size = table(anchors_in, parts), [], 0
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for block in text_blocks(batch.column(1)):
+                anchor, *runs = _anchored(block, length)
+                often = np.flatnonzero(anchors.find(anchor, "times")[0] > 2)
+                if len(often):
+                    row, _, code = _passages(block, *(x[often] for x in runs), length)
+                    held.append((code, keys[block.first + row], keys[block.first + row]))
+                    size += len(code)
+                if size > PASSAGES:
+                    yield flush()
+                    held, size = [], 0
+        if held:
+            yield flush()
+
+    def save(group: pa.Table) -> pa.Table:
+        codes, low, high = _key_range(*(np.frombuffer(b"".join(group[x].to_pylist()), dtype=kind) for x, kind in (("codes", np.uint64), ("low", np.int64), ("high", np.int64))))
+        for name, values in (("codes", codes), ("keys", low)):
+            save_array(folder, f"{group['part'][0].as_py():05d}-{name}", values[high > low])
+        return pa.table({"stored": [len(codes)]})
+
+    sent = texts.where("key is not null").select("key", "text").mapInArrow(gather, "part int, codes binary, low binary, high binary")
+    sent.groupBy("part").applyInArrow(save, "stored long").agg(F.sum("stored")).collect()
+
+
+def _has_smaller(stored: Table, codes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which passages a text with a smaller key has too."""
+    found, part = np.zeros(len(codes), dtype=bool), np.searchsorted(stored.edges, codes, side="right")
+    for p in np.unique(part).tolist():
+        known = stored.array(p, "codes")
+        if known is not None and len(known):
+            own = np.flatnonzero(part == p)
+            at = np.minimum(np.searchsorted(known, codes[own]), len(known) - 1)
+            found[own] = (known[at] == codes[own]) & (stored.array(p, "keys")[at] < keys[own])
+    return found
+
+
 def _named(key: np.ndarray, code: np.ndarray) -> np.ndarray:
     return chain(key.view(np.uint64), code.view(np.uint64))
 
 
-def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> None:
+def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int, often: int) -> None:
     """Stores which byte ranges of ``texts(key, code, text)`` a smaller key's text has too.
 
     ``code`` tells texts apart that share a key. The ranges of a text may overlap.
@@ -132,9 +204,10 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
         yield from blocks(((codes, [np.ones(len(codes))]) for codes in found), parts)
 
     def repeated(codes, sums):
-        return {"times": np.minimum(sums[0], 2).astype(np.uint8)}, {}
+        return {"times": np.where(sums[0] > often, 3, 2).astype(np.uint8)}, {"often": np.count_nonzero(sums[0] > often)}
 
-    store(texts.select("text").mapInArrow(count, BLOCKS_DDL), folder, parts, repeated, least=2)
+    if store(texts.select("text").mapInArrow(count, BLOCKS_DDL), folder, parts, repeated, least=2).get("often"):
+        _store_smallest_keys(texts, folder, f"{folder}/smallest", parts, length)
 
     def gather(batches):
         def flush():
@@ -158,6 +231,9 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
                 own, every = sent[a:b], _pieces(order, first[a:b], places[a:b])
                 fields = {x: pieces[x][own] for x in ("anchor", "key", "size")} | {"places": places[a:b]} | {x: pieces[x][every] for x in _PLACE}
                 rows.append((part, *(fields[x].tobytes() for x in _FIELDS), _pieces(data, begin[own], pieces["size"][own]).tobytes(), known[shares[part]:shares[part + 1]].tobytes()))
+            return as_batch(rows)
+
+        def as_batch(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=["part", *_FIELDS, "data", "known"])
 
         anchors, held, size = table(folder, parts), [], 0
@@ -165,7 +241,16 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
             keys, codes = (batch.column(i).to_numpy() for i in (0, 1))
             for block in text_blocks(batch.column(2)):
                 anchor, row, first, last = _anchored(block, length)
-                some = np.flatnonzero(anchors.find(anchor, "times")[0] > 1)
+                times, = anchors.find(anchor, "times")
+                frequent = np.flatnonzero(times > 2)
+                if len(frequent):
+                    own, start, passage = _passages(block, *(x[frequent] for x in (row, first, last)), length)
+                    hit = _has_smaller(table(f"{folder}/smallest", parts), passage, keys[block.first + own])
+                    own, start = own[hit], (start - block.offsets[own])[hit]
+                    spans = _joined(keys[block.first + own], codes[block.first + own], start, start + length)
+                    if len(spans):
+                        yield as_batch([(int(passage[0] % np.uint64(parts)), *[b""] * (len(_FIELDS) + 1), spans.tobytes())])
+                some = np.flatnonzero(times == 2)
                 if not len(some):
                     continue
                 anchor, row, first, last = (x[some] for x in (anchor, row, first, last))
@@ -209,19 +294,20 @@ def _store_repeats(texts: DataFrame, folder: str, parts: int, length: int) -> No
     found.groupBy("part").applyInArrow(save, "stored long").agg(F.sum("stored")).collect()
 
 
-def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int = 50, often: int = OFTEN) -> DataFrame:
     """Every row with ``text`` as the bytes that are left (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Each byte goes that lies in a run of ``length`` bytes which also starts in a text
     with a smaller key, both as given. Null counts as empty. A text with a null key
-    stays whole and removes nothing elsewhere. Columns named like new ones are replaced.
+    stays whole and removes nothing elsewhere. Anchors that occur more than ``often``
+    times are settled passage by passage, with the same result. Columns named like new ones are replaced.
     """
     spark = texts.sparkSession
     folder, parts = work_dir(spark, "passages"), FINER * int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in texts.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
     content = F.coalesce(F.col(text), F.lit(""))
     coded = texts.select(*others, F.col(key).cast("long").alias("_key"), F.xxhash64(content).alias("_code"), content.alias("_text"))
-    _store_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), folder, parts, length)
+    _store_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), folder, parts, length, often)
 
     def cut(batches):
         stored, at = table(f"{folder}/repeats", parts), len(others)
