@@ -79,17 +79,21 @@ class Encoder:
             new = tuple(x[order] for x in new)
         self.known.append(new)
 
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a block, and how many each text has."""
-        data, offsets = block.data, block.offsets
-        if not len(data):
-            return np.zeros(0, dtype=np.uint32), np.zeros(block.rows, dtype=np.int64)
+    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the parts of a block's texts begin."""
         space = WHITE_SPACE[data]
         cut = np.zeros(len(data), dtype=bool)
         cut[1:] = space[1:] & ~space[:-1]
         cut[2:] &= ~_WIDE[data[:-2].astype(np.uint16) << 8 | data[1:-1]]
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-        start = np.flatnonzero(cut)
+        return np.flatnonzero(cut)
+
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, and how many each text has."""
+        data, offsets = block.data, block.offsets
+        if not len(data):
+            return np.zeros(0, dtype=np.uint32), np.zeros(block.rows, dtype=np.int64)
+        start = self.starts(data, offsets)
         end = np.append(start[1:], len(data))
         codes, first, back = np.unique(span_codes(data, start, end, fold=False), return_index=True, return_inverse=True)
         if sum(len(x[0]) for x in self.known) > REMEMBERED:
