@@ -43,7 +43,7 @@ def unframe(v: bytes | None):
         return None, None, None
     if len(v) >= 6 and v[0] == 0:
         raw, shift, pos = 0, 0, 5
-        while pos < len(v) and pos < 10:
+        while pos < len(v):
             b = v[pos]
             raw |= (b & 0x7F) << shift
             shift += 7
@@ -69,7 +69,8 @@ def strip_controls(s: str | None):
 
 
 def clean_text(v):
-    return strip_controls(utf8(unframe(v)[2]))
+    body = unframe(v)[2]
+    return None if body is None else utf8(bytes(b for b in body if b > 0x1F and b != 0x7F))
 
 
 def scrub_text(v):
@@ -141,7 +142,7 @@ def text(v):
     if isinstance(v, str):
         return v
     if is_int(v):
-        return str(v) if -INT64 <= v < INT64 else java_double(float(v))
+        return str(v) if abs(v) < 10**38 else java_double(float(v))
     if isinstance(v, float):
         return java_double(v)
     return None
@@ -1095,3 +1096,59 @@ def scrub_parse_losses(root):
                 f, sid, _ = unframe(r["value"])
                 out.append((*recid(r), f, sid, len(r["value"])))
     return out
+
+
+def live_total_accuracy(root):
+    arrived = {}
+    for r, state, obj in events([r for r in load(root, "topic_records") if r["topic"] == SALES]):
+        if obj is not None and get(obj, "operationType") == "insert" and integer(get(obj, "clusterTime", "$timestamp", "t")) is not None:
+            key = token(obj) or recid(r)
+            arrived[key] = min(r["timestamp"], arrived.get(key, r["timestamp"]))
+    out = {}
+    for m in load(root, "live_messages"):
+        if message_class(m["payload"]) == "valid":
+            shown, total = int(json.loads(m["payload"])["total_order_count"]), sum(a <= m["received_at"] for a in arrived.values())
+            out[m["msg_id"]] = (m["msg_id"], m["conn_id"], m["received_at"], shown, total, shown - total)
+    return list(out.values())
+
+
+def revenue_restatements(root):
+    per = defaultdict(lambda: [0, Decimal(0)])
+    for (coll, _), versions in _doc_sequences(root).items():
+        if coll != "adv_works" or versions[0][4] != "insert":
+            continue
+        born, amount = day_of(versions[0][3]), None
+        for _, r, obj, t, op in versions:
+            before, doc = amount, get(obj, "fullDocument")
+            updated, removed = get(obj, "updateDescription", "updatedFields", "sales"), get(obj, "updateDescription", "removedFields")
+            if op == "delete":
+                amount = None
+            elif isinstance(doc, dict):
+                amount = money(doc.get("sales"))
+            elif updated is not MISSING:
+                amount = money(updated)
+            elif isinstance(removed, list) and "sales" in removed:
+                amount = None
+            cell = per[born, (day_of(t) - born).days]
+            cell[0] += 1
+            cell[1] += (amount or 0) - (before or 0)
+    out, so_far = [], {}
+    for (day, age), (n, change) in sorted(per.items()):
+        so_far[day] = so_far.get(day, 0) + change
+        out.append((day, age, n, change, so_far[day]))
+    return out
+
+
+def replayable_events(root):
+    """(topic, token) to the document, the order keys and the object of its first copy."""
+    out = {}
+    for r, state, obj in events(load(root, "topic_records")):
+        t = integer_or_text(get(obj, "clusterTime", "$timestamp", "t")) if obj is not None else None
+        doc = text(get(obj, "documentKey", "_id", "$oid")) if obj is not None else None
+        if t is None or doc is None or token(obj) is None:
+            continue
+        key, place = (r["topic"], token(obj)), (r["partition"], r["offset"])
+        if key not in out or place < out[key][0]:
+            i = integer_or_text(get(obj, "clusterTime", "$timestamp", "i"))
+            out[key] = place, doc, (t, i is not None, i or 0), obj
+    return {k: v[1:] for k, v in out.items()}

@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tidelog.plans import activity, climate, consumers, dashboard, documents, endpoints, ingest, record_audits, sales
+from tidelog.plans import activity, climate, consumers, dashboard, documents, endpoints, ingest, record_audits, restatements, sales
 
 from . import model
 from .compare import assert_same, json_norm, rows_of
@@ -61,6 +61,8 @@ EXACT_JOBS = [
     ("document_update_sessions", documents.document_update_sessions, model.document_update_sessions),
     ("latest_valid_total", dashboard.latest_valid_total, model.latest_valid_total),
     ("live_message_quality", dashboard.live_message_quality, model.live_message_quality),
+    ("live_total_accuracy", dashboard.live_total_accuracy, model.live_total_accuracy),
+    ("revenue_restatements", restatements.revenue_restatements, model.revenue_restatements),
 ]
 
 

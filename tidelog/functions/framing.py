@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A body held in a Spark binary value is below 2**31 bytes, so its zigzag length
-# needs at most 5 varint groups of 7 bits; a longer varint cannot describe it.
+# needs at most 5 varint groups of 7 bits; further ones can only pad it with zeros.
 MAX_VARINT_BYTES = 5
 HEADER_BYTES = 5  # zero byte + 4-byte schema id
 
@@ -42,7 +42,9 @@ def with_unframed(df: DataFrame, value: str = "value", framed: str = "framed", s
     width = F.when(g[0] < 128, 1)
     for k in range(1, MAX_VARINT_BYTES):
         width = width.when(g[k] < 128, k + 1)
-    out = out.withColumn("_fw", width)
+    padding = F.regexp_extract(F.hex(F.substring(v, HEADER_BYTES + MAX_VARINT_BYTES + 1, 2**31 - 1)), "^(?:80)*+00", 0)
+    padded = F.when((g[MAX_VARINT_BYTES - 1] >= 128) & (F.substring(F.col("_fh"), 1, 2) == "00") & (padding != ""), MAX_VARINT_BYTES + F.length(padding) / 2)
+    out = out.withColumn("_fw", F.coalesce(width, padded.cast("int")))
     raw = F.lit(0).cast("bigint")
     for k in range(MAX_VARINT_BYTES):
         part = F.shiftleft(g[k].bitwiseAND(127).cast("bigint"), 7 * k)

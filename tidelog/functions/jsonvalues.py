@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_TYPES = ("DOUBLE", "FLOAT")
+#: Whole numbers beyond 64 bits.
+LONG_INTEGER_TYPE = r"^DECIMAL\((19|[23]\d),0\)$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -63,6 +65,7 @@ def as_text(v: Column) -> Column:
     return (
         F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
         .when(s.isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint").cast("string"))
+        .when(s.rlike(LONG_INTEGER_TYPE), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
         .when(s.isin(*FLOAT_TYPES) | s.startswith("DECIMAL"), F.try_variant_get(v, "$", "double").cast("string"))
     )
 

@@ -32,6 +32,17 @@ def strip_controls(text: Column) -> Column:
     return F.translate(text, CONTROL_CHARACTERS, "")
 
 
+def without_controls(value: Column) -> Column:
+    """UTF-8 text of bytes from which 0x00-0x1F and 0x7F are deleted first.
+
+    A control byte inside a character would otherwise split it. Only bytes that are no
+    valid UTF-8 need the detour over single bytes; elsewhere the order makes no difference.
+    """
+    text = value.cast("string")
+    bytewise = F.encode(strip_controls(F.decode(value, "ISO-8859-1")), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(text), strip_controls(text)).otherwise(utf8_text(bytewise))
+
+
 def is_blank(text: Column) -> Column:
     """True for empty or all-white-space text (JSON white space after control removal)."""
     return F.trim(text) == ""

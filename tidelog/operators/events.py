@@ -7,8 +7,7 @@ Two reads of a record value exist:
   original dashboard endpoints do; framing bytes that happen to be printable
   survive and spoil the parse, and raw non-ASCII letters are lost.
 * the **clean read** (``read="clean"``): a framed value is replaced by its body,
-  control characters U+0000-U+001F and U+007F are deleted, and the UTF-8 text
-  is parsed with Unicode kept.
+  bytes 0x00-0x1F and 0x7F are deleted, and the UTF-8 text is parsed with Unicode kept.
 
 Either way the text must begin (after white space) with one complete JSON
 object; text after it is ignored. The parse runs once per record with
@@ -46,7 +45,7 @@ def with_text(records: DataFrame, read: str = "clean") -> DataFrame:
     if read != "clean":
         raise ValueError(f"unknown read {read!r}")
     framed = with_unframed(records, body="_body")
-    return framed.withColumn("text", T.strip_controls(T.utf8_text(F.col("_body")))).drop("_body")
+    return framed.withColumn("text", T.without_controls(F.col("_body"))).drop("_body")
 
 
 def parse_text(df: DataFrame, members: Iterable[str] = ENVELOPE_MEMBERS) -> DataFrame:

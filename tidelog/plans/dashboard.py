@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsonvalues as J
-from ..sources import read_live_messages
+from ..operators import events as E
+from ..operators.ordering import positions
+from ..schemas import SALES_TOPIC
+from ..sources import read_live_messages, read_records
+from .sales import order_events
 
 
 def message_class(payload: Column) -> Column:
@@ -73,6 +77,29 @@ def connection_totals_view(messages: DataFrame) -> DataFrame:
     )
 
 
+def total_accuracy_view(messages: DataFrame, records: DataFrame) -> DataFrame:
+    """For every valid message, the total it showed and the log's order count at that moment.
+
+    Orders and messages are put on one time line, cut into ranges. A message's place on it
+    less its place among the messages is the number of orders before it, so neither a join
+    of the two tables nor a single task is needed. Orders that arrive in the same
+    microsecond as a message come before it.
+    """
+    valid = messages.dropDuplicates(["msg_id"]).where(message_class(F.col("payload")) == "valid")
+    shown = valid.select("msg_id", "conn_id", "received_at", message_total(F.col("payload")).alias("shown_total"))
+    shown = positions(shown, [], [F.col("received_at"), F.col("msg_id")], out="nth")
+    arrived = order_events(records).groupBy(E.copy_key().alias("order")).agg(F.min("timestamp").alias("received_at"))
+    merged = shown.unionByName(arrived.select("received_at", F.xxhash64("order").alias("spread")), allowMissingColumns=True)
+    placed = positions(merged, [], [F.col("received_at"), F.col("nth").asc_nulls_first(), F.col("spread")])
+    total = F.col("position") - F.col("nth")
+    return placed.where("nth is not null").select("msg_id", "conn_id", "received_at", "shown_total", total.alias("log_total"), (F.col("shown_total") - total).alias("difference"))
+
+
+def live_total_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far each total shown on the dashboard card was from the log's order count at that moment."""
+    return total_accuracy_view(read_live_messages(spark, root), read_records(spark, root, SALES_TOPIC))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL over the plain table (DuckDB dialect; its JSON
 # reader accepts exactly one JSON value with white space around).

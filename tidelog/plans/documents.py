@@ -380,6 +380,15 @@ def net_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
 SESSION_GAP_SECONDS = 1800
 
 
+def document_changes(records: DataFrame) -> DataFrame:
+    """Events with a collection, a document id and a cluster time ``t``; copies are still in."""
+    ev = E.read_events(records, members=("_id", "clusterTime", "ns", "documentKey"))
+    return ev.select(
+        "topic", "partition", "offset", E.token().alias("token"), E.cluster_seconds().alias("t"),
+        E.namespace_coll().alias("coll"), E.document_key().alias("document_id"),
+    ).where(F.col("coll").isNotNull() & F.col("document_id").isNotNull() & F.col("t").isNotNull())
+
+
 def update_sessions_view(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Bursts of change per document: maximal runs of events whose consecutive
     cluster times differ by at most ``gap_seconds``.
@@ -388,12 +397,7 @@ def update_sessions_view(records: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     so they are first added up per stretch (partly before the shuffle). A busy document
     then has at most one row for each stretch of the log's time span.
     """
-    ev = E.read_events(records, members=("_id", "clusterTime", "ns", "documentKey"))
-    rows = ev.select(
-        "topic", "partition", "offset", E.token().alias("token"), E.cluster_seconds().alias("t"),
-        E.namespace_coll().alias("coll"), E.document_key().alias("document_id"),
-    ).where(F.col("coll").isNotNull() & F.col("document_id").isNotNull() & F.col("t").isNotNull())
-    return sessions_of(E.first_copies(rows), gap_seconds)
+    return sessions_of(E.first_copies(document_changes(records)), gap_seconds)
 
 
 def sessions_of(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -469,3 +473,8 @@ def publish_records(encoded: DataFrame, path: str) -> None:
     )
     out.write.mode("overwrite").partitionBy("topic").parquet(path)
 
+
+def publish_export(snapshot: DataFrame, path: str) -> None:
+    """Publishes the export below ``path`` and its rejected rows, as they were exported, below ``<path>-rejected``."""
+    publish_records(encode_export_view(snapshot), path)
+    rejected_exports(snapshot).write.mode("overwrite").parquet(f"{path}-rejected")

@@ -15,6 +15,7 @@ from ..functions import jsonvalues as J
 from ..functions import text as T
 from ..functions import timeconv as TC
 from ..operators import events as E
+from ..operators.ordering import positions
 from ..schemas import SALES_TOPIC
 from ..sources import read_records
 
@@ -62,14 +63,18 @@ def sales_grand_total(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Orders and order lines (clean read).
 
-def orders(records: DataFrame) -> DataFrame:
-    """Insert events with an integral cluster time, one per event."""
+def order_events(records: DataFrame) -> DataFrame:
+    """Insert events with an integral cluster time; copies are still in."""
     ev = E.read_events(records, members=("_id", "operationType", "clusterTime"))
-    rows = ev.select(
-        "topic", "partition", "offset", E.token().alias("token"), E.operation().alias("op"),
+    return ev.select(
+        "topic", "partition", "offset", "timestamp", E.token().alias("token"), E.operation().alias("op"),
         E.cluster_seconds_strict().alias("t"),
     ).where((F.col("op") == "insert") & F.col("t").isNotNull())
-    return E.first_copies(rows)
+
+
+def orders(records: DataFrame) -> DataFrame:
+    """Insert events with an integral cluster time, one per event."""
+    return E.first_copies(order_events(records).drop("timestamp"))
 
 
 def total_order_count_view(records: DataFrame) -> DataFrame:
@@ -162,17 +167,14 @@ def product_revenue_rank_view(records: DataFrame) -> DataFrame:
     per = lines.groupBy("product").agg(
         F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("order_lines")
     ).where(F.col("revenue").isNotNull())
-    w = Window.orderBy(F.col("revenue").desc())
-    return per.withColumn("revenue_rank", F.rank().over(w).cast("int")).select(
-        "product", "revenue", "order_lines", "revenue_rank"
-    )
+    # a revenue's rank is the first place that any product with it takes
+    places = positions(per.select("revenue"), [], [F.col("revenue").desc()])
+    ranks = places.groupBy("revenue").agg(F.min("position").cast("int").alias("revenue_rank"))
+    return per.join(ranks, "revenue").select("product", "revenue", "order_lines", "revenue_rank")
 
 
 def product_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Products ranked by total revenue, highest first, ties sharing a rank.
-
-    The ranking window runs over one row per product (after aggregation).
-    """
+    """Products ranked by total revenue, highest first, ties sharing a rank; ranges of revenue are ranked in parallel."""
     return product_revenue_rank_view(read_records(spark, root, SALES_TOPIC))
 
 
@@ -223,20 +225,27 @@ def sales_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_hour_view(read_records(spark, root, SALES_TOPIC))
 
 
-def heavy_hitters_view(records: DataFrame, report_share: float = 0.015) -> DataFrame:
-    """Products whose order lines reach ``report_share`` of all lines.
+#: Products that the heavy-hitter summary tracks; its counts are off by at most 3.5 lines in this many.
+TRACKED = 10_000
+
 
-    Lines are counted per product with a partial (map-side) aggregate, so each
-    task holds one counter per distinct product it sees and ships only those
-    counters; the counts are exact, so every product at or above 2 % of lines
-    is reported and none below 1 % (the threshold sits between them).
+def heavy_hitters_view(records: DataFrame, report_share: float = 0.015, tracked: int = TRACKED) -> DataFrame:
+    """Products whose order lines reach ``report_share`` of all lines."""
+    return heavy_hitters(order_lines(records), "product", report_share, tracked).select("product", F.col("estimate").alias("estimated_lines"))
+
+
+def heavy_hitters(rows: DataFrame, column: str, report_share: float, tracked: int = TRACKED) -> DataFrame:
+    """Values of ``column`` in at least about ``report_share`` of all rows, with the ``estimate`` of their count.
+
+    Each task keeps a summary of the most frequent values that never holds more than
+    ``tracked`` counters, and the summaries merge, so memory does not grow with the number
+    of distinct values. An estimate is never below the true count and at most 3.5 / ``tracked``
+    of all rows above it. Null counts towards the rows but is never reported.
     """
-    lines = order_lines(records)
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
-    counts = lines.where(F.col("product").isNotNull()).groupBy("product").agg(F.count(F.lit(1)).alias("estimated_lines"))
-    return counts.crossJoin(F.broadcast(total)).where(
-        F.col("estimated_lines") >= F.col("_n") * report_share
-    ).select("product", "estimated_lines")
+    most = min(tracked, int(1 / report_share) + 2)  # no more values can reach the share, and null may be one
+    found = rows.agg(F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("_top"))
+    each = found.select("_n", F.explode("_top").alias("_top")).select("_n", F.col("_top.item").alias(column), F.col("_top.count").alias("estimate"))
+    return each.where(F.col(column).isNotNull() & (F.col("estimate") >= F.col("_n") * report_share)).drop("_n")
 
 
 def sales_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ..functions import timeconv as TC
 from ..operators import events as E
 from ..plans import climate as C
 from ..plans import dashboard as D
+from ..plans import documents as DOCS
 from ..plans.endpoints import climate_records_view, flatten_sales, sales_order_keys
 from ..schemas import CLIMATE_TOPIC, SALES_TOPIC
 from ..session import work_dir
@@ -195,6 +196,37 @@ def start_anomaly_grid(records: DataFrame, sink: str, checkpoint: str, once: boo
     return _replace_each_batch(grid, sink, checkpoint, once, finish=finish)
 
 
+# ---------------------------------------------------------------------------
+# Update sessions: state that ends with the watermark.
+
+SESSION_SCHEMA = "coll string, document_id string, session_start timestamp, session_end timestamp, event_count long"
+
+
+def start_update_sessions(records: DataFrame, sink: str, checkpoint: str, once: bool = False,
+                          gap_seconds: int = DOCS.SESSION_GAP_SECONDS, delay_seconds: int = 4 * TC.SECONDS_PER_DAY) -> StreamingQuery:
+    """Appends each document's bursts of change once the watermark has passed them.
+
+    The watermark stays ``delay_seconds`` behind the largest cluster time so far. Both the sessions
+    that may still grow and the events seen, which tell copies apart, leave the state when it
+    passes them; an event that is older still is left out. :func:`read_update_sessions` adds
+    the sessions that are still open.
+    """
+    rows = DOCS.document_changes(records).select("coll", "document_id", E.copy_key().alias("event"), TC.epoch_timestamp(F.col("t")).alias("at")).where("at is not null")
+    # times are whole seconds; the fractions keep events that lie just on a bound, which Spark would count as too old
+    once_each = rows.withWatermark("at", f"{delay_seconds * 1000 + 1} milliseconds").dropDuplicates(["event", "at"])
+    window = F.session_window("at", f"{gap_seconds * 1000 + 500} milliseconds")
+    sessions = once_each.groupBy("coll", "document_id", window.alias("session")).agg(F.max("at").alias("session_end"), F.count(F.lit(1)).alias("event_count"))
+    return _append(sessions.select("coll", "document_id", F.col("session.start").alias("session_start"), "session_end", "event_count"), sink, checkpoint, once)
+
+
+def read_update_sessions(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """All sessions after the newest micro-batch: ended ones from the sink, open ones from the query's state."""
+    ended = spark.read.schema(SESSION_SCHEMA).parquet(sink)
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName like 'sessionWindow%'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    return ended.union(state.select("value.coll", "value.document_id", "value.session_window.start", "value.max", "value.count"))
+
+
 # ---------------------------------------------------------------------------
 # Newest n, maintained across micro-batches.
 
@@ -297,3 +329,9 @@ def live_latest_sales(spark: SparkSession, root: str) -> DataFrame:
     """Streaming view of the 100 newest sales events."""
     sink = _run(spark, "live_latest_sales", start_latest_sales, stream_records(spark, root, SALES_TOPIC))
     return read_latest_sales(spark, sink)
+
+
+def document_update_sessions_live(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of changes per document, kept as a stream whose state a watermark bounds."""
+    sink = _run(spark, "document_update_sessions_live", start_update_sessions, stream_records(spark, root))
+    return read_update_sessions(spark, sink, f"{sink.removesuffix('/sink')}/checkpoint")
