@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import timeconv as TC
-from ..sources import read_offset_commits, read_records
+from ..sources import from_offsets, read_offset_commits, read_records
 
 PARTITION_ID = ["topic", "partition"]
 
@@ -66,17 +66,23 @@ def commit_rewinds(spark: SparkSession, root: str) -> DataFrame:
     return commit_rewinds_view(read_offset_commits(spark, root))
 
 
+def start_offsets(commits: DataFrame, group: str) -> dict[str, dict[int, int]]:
+    """By topic and partition, where ``group`` goes on: one number for each partition that it has committed."""
+    starts: dict[str, dict[int, int]] = {}
+    for r in latest_commits(commits.where(F.col("group_id") == group)).collect():
+        starts.setdefault(r["topic"], {})[r["partition"]] = r["committed_offset"]
+    return starts
+
+
 def resume_view(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records at or beyond ``group``'s latest committed offset, per partition;
     partitions the group never committed are read from their start.
 
-    The start-offset table has one row per topic partition, so it is broadcast.
+    The start offsets become filters of the scan, so what was committed is skipped
+    where it is stored. A log read through the broker takes them as
+    :func:`tidelog.sources.kafka.starting_offsets` instead.
     """
-    starts = latest_commits(commits.where(F.col("group_id") == group)).select(
-        *PARTITION_ID, F.col("committed_offset").alias("_start")
-    )
-    joined = records.join(F.broadcast(starts), PARTITION_ID, "left")
-    kept = joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
+    kept = from_offsets(records, start_offsets(commits, group))
     return kept.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
@@ -109,7 +115,10 @@ def delivery_delay_view(records: DataFrame, commits: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*own).orderBy("commit_ts").rowsBetween(Window.unboundedPreceding, -1)
     ranges = commits.groupBy(*own, "commit_ts").agg(F.max("committed_offset").alias("_end")).withColumn(
         "_begin", F.coalesce(F.max("_end").over(earlier), F.lit(0))
-    ).where("_end > _begin")
+    )
+    # a commit may lie far beyond the stored log, which has no runs there
+    stored = rows.groupBy(*PARTITION_ID).agg(F.min("offset").alias("_least"), F.max("offset").alias("_most"))
+    ranges = ranges.join(stored, PARTITION_ID).withColumn("_begin", F.greatest("_begin", "_least")).withColumn("_end", F.least("_end", F.col("_most") + 1)).where("_end > _begin")
     run = lambda offset: F.floor(offset / OFFSET_RUN)
     ranges = ranges.withColumn("_run", F.explode(F.sequence(run(F.col("_begin")), run(F.col("_end") - 1))))
     met = rows.withColumn("_run", run(F.col("offset"))).join(ranges, [*PARTITION_ID, "_run"]).where("offset >= _begin and offset < _end")

@@ -1,6 +1,7 @@
 """Readers for the record log and its companion tables."""
 
 from .tables import (
+    from_offsets,
     read_live_messages,
     read_offset_commits,
     read_records,
@@ -13,6 +14,7 @@ from .tables import (
 )
 
 __all__ = [
+    "from_offsets",
     "read_live_messages",
     "read_offset_commits",
     "read_records",

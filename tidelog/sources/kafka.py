@@ -8,8 +8,13 @@ them unchanged.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+EARLIEST = -2  # the connector's number for a partition's first offset
+
+
 
 def kafka_read_options(bootstrap: str, topic: str, starting: str = "earliest", ending: str = "latest",
                        min_partitions: int | None = None) -> dict:
@@ -25,6 +30,11 @@ def kafka_read_options(bootstrap: str, topic: str, starting: str = "earliest", e
     return opts
 
 
+def starting_offsets(topic: str, partitions: int, starts: dict[int, int]) -> str:
+    """The ``starting`` offsets of a read that goes on at ``starts``; other partitions begin at their first offset."""
+    return json.dumps({topic: {str(p): starts.get(p, EARLIEST) for p in range(partitions)}})
+
+
 def read_topic(spark: SparkSession, bootstrap: str, topic: str, **kwargs) -> DataFrame:
     return spark.read.format("kafka").options(**kafka_read_options(bootstrap, topic, **kwargs)).load()
 

@@ -44,6 +44,21 @@ def read_records(spark: SparkSession, root: str, topic: str | None = None) -> Da
     return spread(df)
 
 
+def from_offsets(records: DataFrame, starts: dict[str, dict[int, int]]) -> DataFrame:
+    """Records from the given offset on, by topic and partition; topics and partitions without one are kept whole.
+
+    The condition only compares columns with values, so a Parquet scan skips row groups and
+    pages before the start.
+    """
+    keep = ~F.col("topic").isin(*starts)
+    for topic, offsets in starts.items():
+        of_topic = F.col("topic") == topic
+        keep = keep | (of_topic & ~F.col("partition").isin(*offsets))
+        for partition, start in offsets.items():
+            keep = keep | (of_topic & (F.col("partition") == partition) & (F.col("offset") >= start))
+    return records.where(keep) if starts else records
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
