@@ -1,11 +1,11 @@
 """Encodes and decodes texts with the pieces of a SentencePiece model, relationally.
 
-A text is cut into words, each with the spaces before it, and every distinct word is
-encoded once: its substrings up to the longest piece join the piece table, the
-matches are the edges of the word's lattice, and a fold over the edges by their end
-finds the path with the best total score (Viterbi). Characters without a piece
-become the pieces of their bytes. The words' ids are stored by word in the session's
-shared folder, where the tasks that encode the texts map them.
+A text is cut wherever no piece can reach over the cut, mostly before spaces, and every
+distinct part is encoded once: its substrings up to the longest piece join the piece
+table, the matches are the edges of the part's lattice, and a fold over the edges by their
+end finds the path with the best total score (Viterbi). Characters without a piece
+become the pieces of their bytes. The parts' ids are stored in the session's shared
+folder, where the tasks that encode the texts map them.
 
 Models that merge pairs (BPE) score pieces by rank; their paths are the best by total
 score too, and so may differ from the merges of the SentencePiece library. Decoding
@@ -25,12 +25,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from ..session import work_dir
 from ..sources.tables import table_path
 from .hash_tables import edges, save_array, table
-from .textbytes import Block, byte_set, span_codes, text_blocks
+from .textbytes import Block, span_codes, text_blocks
 from .tokenizing import pick, tokenizer_path
 
-#: Longer words are encoded in parts of so many bytes, which bounds a lattice.
-WORD_BYTES = 48
-_SPACE = byte_set(b" ")
 _UNKNOWN = -1e6
 
 
@@ -49,21 +46,24 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score double")
 
 
-def _word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Words with the spaces before them; they cover the block, and long ones are cut between characters."""
+@functools.lru_cache(maxsize=2)
+def _joined(path: str) -> np.ndarray:
+    """True for each pair of neighbouring bytes that some piece holds."""
+    model, pairs = _processor(path), np.zeros(1 << 16, dtype=bool)
+    for i in range(model.get_piece_size()):
+        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)):
+            spelled = np.frombuffer(model.id_to_piece(i).replace("▁", " ").encode(), dtype=np.uint8).astype(np.uint16)
+            pairs[spelled[:-1] << 8 | spelled[1:]] = True
+    return pairs
+
+
+def _part_spans(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of a block's texts: cut between characters that stand together in no piece."""
     data, offsets = block.data, block.offsets
-    space = _SPACE[data]
     cut = np.zeros(len(data), dtype=bool)
-    cut[1:] = space[1:] & ~space[:-1]
+    cut[1:] = ~_joined(path)[data[:-1].astype(np.uint16) << 8 | data[1:]] & ((data[1:] & 0xC0) != 0x80)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     start = np.flatnonzero(cut)
-    inside = np.arange(len(data)) - np.repeat(start, np.diff(np.append(start, len(data))))
-    whole = (data & 0xC0) != 0x80
-    due = inside // WORD_BYTES
-    ready = np.flatnonzero(whole)
-    first = np.ones(len(ready), dtype=bool)
-    first[1:] = (due[ready][1:] > due[ready][:-1]) | cut[ready][1:]
-    start = ready[first]
     return start, np.append(start[1:], len(data))
 
 
@@ -76,23 +76,26 @@ def best_paths(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFram
     begins = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("begin"))
     spans = begins.select("word", "begin", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("begin") + 1))).alias("size"))
     parts = spans.withColumn("piece", F.substring("word", F.col("begin"), F.col("size")))
+    # the vocabulary bounds the piece table, so it goes to the words, whose substrings stay together
+    matched = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
     digits = F.hex(F.encode("piece", "UTF-8"))
     spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + first_byte)
-    matched = parts.join(pieces, "piece", "left").where("id is not null or size = 1")
-    edge = F.struct((F.col("begin") + F.col("size") - 1).alias("end"), F.col("begin"), F.coalesce("score", F.lit(_UNKNOWN)).alias("score"),
+    edge = F.struct((F.col("begin") + F.col("size") - 1).alias("end"), "size", F.coalesce("score", F.lit(_UNKNOWN)).alias("score"),
                     F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids"))
     lattice = matched.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    # paths[i] is the best way to the end of character i; edges come by end, so their beginnings are settled
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+    # the best ways to the last few ends, as far back as a piece reaches; edges come by end, so those before are settled
+    start = F.struct(F.lit(0).alias("end"), F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))).alias("ways"))
 
-    def step(paths, e):
-        before = F.element_at(paths, e["begin"])
-        now = F.struct((before["score"] + e["score"]).alias("score"), F.concat(before["ids"], e["ids"]).alias("ids"))
-        known = F.size(paths) > e["end"]
-        better = known & (now["score"] > F.element_at(paths, -1)["score"])
-        return F.when(~known, F.concat(paths, F.array(now))).when(better, F.concat(F.slice(paths, 1, e["end"]), F.array(now))).otherwise(paths)
+    def step(state, e):
+        ways, same = state["ways"], state["end"] == e["end"]
+        before = F.element_at(ways, -e["size"] - same.cast("int"))
+        score = before["score"] + e["score"]
+        now = F.array(F.struct(score.alias("score"), F.concat(before["ids"], e["ids"]).alias("ids")))
+        recent = F.when(F.size(ways) > longest, F.slice(ways, 2, longest)).otherwise(ways)
+        ways = F.when(~same, F.concat(recent, now)).when(score > F.element_at(ways, -1)["score"], F.concat(F.slice(ways, 1, F.size(ways) - 1), now)).otherwise(ways)
+        return F.struct(e["end"].alias("end"), ways.alias("ways"))
 
-    return lattice.select("word", F.element_at(F.aggregate("edges", start, step), -1)["ids"].alias("ids"))
+    return lattice.select("word", F.element_at(F.aggregate("edges", start, step)["ways"], -1)["ids"].alias("ids"))
 
 
 def encode(texts: DataFrame, model: str, text: str = "text") -> DataFrame:
@@ -105,7 +108,7 @@ def encode(texts: DataFrame, model: str, text: str = "text") -> DataFrame:
         seen: set[int] = set()
         for block in (x for b in batches for x in text_blocks(b.column(0))):
             if len(block.data):
-                start, end = _word_spans(block)
+                start, end = _part_spans(block, model)
                 codes, first = np.unique(span_codes(block.data, start, end, fold=False), return_index=True)
                 raw, new = block.data.tobytes(), [i for i, c in zip(first, codes.tolist()) if c not in seen]
                 seen = (seen if len(seen) < 500_000 else set()) | set(codes.tolist())
@@ -141,7 +144,7 @@ def encode(texts: DataFrame, model: str, text: str = "text") -> DataFrame:
                 if not len(block.data):
                     counts.append(np.zeros(block.rows, dtype=np.int64))
                     continue
-                start, end = _word_spans(block)
+                start, end = _part_spans(block, model)
                 codes, back = np.unique(span_codes(block.data, start, end, fold=False), return_inverse=True)
                 cuts, flat, sizes = [0, *np.searchsorted(codes, stored.edges), len(codes)], [], []
                 for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
