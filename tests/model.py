@@ -1152,3 +1152,76 @@ def replayable_events(root):
             i = integer_or_text(get(obj, "clusterTime", "$timestamp", "i"))
             out[key] = place, doc, (t, i is not None, i or 0), obj
     return {k: v[1:] for k, v in out.items()}
+
+
+def arrival_order_conflicts(root):
+    per = defaultdict(list)
+    for r, state, obj in events(distinct_records(load(root, "topic_records"))):
+        if obj is None:
+            continue
+        coll, doc, op = text(get(obj, "ns", "coll")), text(get(obj, "documentKey", "_id", "$oid")), text(get(obj, "operationType"))
+        t, i = (integer_or_text(get(obj, "clusterTime", "$timestamp", x)) for x in "ti")
+        if None not in (coll, doc, op, t):
+            per[coll, doc].append(((t, i is not None, i or 0), (r["timestamp"], r["partition"], r["offset"]), op))
+    out = []
+    for key, rows in per.items():
+        newest, kept = max(rows), max(rows, key=lambda x: x[1])
+        if kept[0] < newest[0]:
+            problem = "outdated" if (newest[2] == "delete") == (kept[2] == "delete") else "resurrected" if newest[2] == "delete" else "lost"
+            out.append((*key, newest[2], ts_of(newest[0][0]), kept[2], ts_of(kept[0][0]), problem))
+    return out
+
+
+def sales_total_reconciliation(root):
+    rows = [r for r in load(root, "topic_records") if r["topic"] == SALES]
+    has_id = lambda it: it[2] is not None and text(get(it[2], "fullDocument", "_id", "$oid")) is not None
+    readable = [it for it in events(rows) if has_id(it)]
+    named = [it for it in readable if token(it[2]) is not None]
+    distinct = first_copies(named, lambda it: token(it[2])) + [it for it in readable if token(it[2]) is None]
+    state = [(doc, last_t) for db, coll, _, doc, last_t in current_document_state(root) if (db, coll) == ("csv_data", "adv_works")]
+    steps = [("reported", [it[2]["fullDocument"] for it in events(rows, "scrub") if has_id(it)]), ("readable", [it[2]["fullDocument"] for it in readable]),
+             ("distinct", [it[2]["fullDocument"] for it in distinct]), ("changed", [d for d, t in state if t is not None]), ("current", [d for d, _ in state])]
+    out, before = [], None
+    for step, (stage, docs) in enumerate(steps, 1):
+        amounts = [m for d in docs if (m := money(d.get("sales"))) is not None]
+        total = sum(amounts, Decimal(0))
+        out.append((step, stage, len(amounts), total, None if before is None else total - before))
+        before = total
+    return out
+
+
+def product_discounts_monthly(root):
+    per = defaultdict(list)
+    for r, state, obj in first_copies([it for it in events([r for r in load(root, "topic_records") if r["topic"] == SALES]) if it[2] is not None and token(it[2]) is not None
+                                       and text(get(it[2], "operationType")) is not None and integer(get(it[2], "clusterTime", "$timestamp", "t")) is not None], lambda it: token(it[2])):
+        doc = get(obj, "fullDocument")
+        name, qty, sales = text(get(doc, "product")), integer(get(doc, "qty")), money(get(doc, "sales"))
+        if obj["operationType"] == "insert" and name is not None and qty is not None and qty >= 1 and sales is not None and sales > 0:
+            month = day_of(get(obj, "clusterTime", "$timestamp", "t")).replace(day=1)
+            per[month, unicodedata.normalize("NFC", name.strip()).lower()].append(((sales / qty).quantize(CENT, ROUND_HALF_UP), qty, sales))
+    out = []
+    for key, lines in per.items():
+        prices = Counter(p for p, _, _ in lines)
+        usual = max(prices, key=lambda p: (prices[p], p))
+        low = [x for x in lines if x[0] < usual]
+        out.append((*key, usual, len(lines), len(low), sum(s for _, _, s in lines), sum((usual * q - s for _, q, s in low), Decimal(0))))
+    return out
+
+
+def warm_spells(root, least=5):
+    per = defaultdict(lambda: defaultdict(list))
+    for x in complete(readings(root, need_t=True)):
+        per[cell10(x["lat"]), cell10(x["lon"])][day_of(x["t"])].append(x["anom"])
+    out = []
+    for place, days in per.items():
+        warm = {d: sum(v) / len(v) for d, v in days.items() if sum(v) / len(v) > 1 + 1e-9}
+        for first in warm:
+            if first - dt.timedelta(1) in warm:
+                continue
+            run = [first]
+            while run[-1] + dt.timedelta(1) in warm:
+                run.append(run[-1] + dt.timedelta(1))
+            if len(run) >= least:
+                means = [warm[d] for d in run]
+                out.append((*place, first, run[-1], len(run), sum(len(days[d]) for d in run), sum(means) / len(means), max(means)))
+    return out

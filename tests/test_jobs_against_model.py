@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tidelog.plans import activity, climate, consumers, dashboard, documents, endpoints, ingest, record_audits, restatements, sales
+from tidelog.plans import activity, climate, conflicts, consumers, dashboard, documents, endpoints, ingest, reconciliation, record_audits, restatements, sales
 
 from . import model
 from .compare import assert_same, json_norm, rows_of
@@ -63,6 +63,10 @@ EXACT_JOBS = [
     ("live_message_quality", dashboard.live_message_quality, model.live_message_quality),
     ("live_total_accuracy", dashboard.live_total_accuracy, model.live_total_accuracy),
     ("revenue_restatements", restatements.revenue_restatements, model.revenue_restatements),
+    ("arrival_order_conflicts", conflicts.arrival_order_conflicts, model.arrival_order_conflicts),
+    ("sales_total_reconciliation", reconciliation.sales_total_reconciliation, model.sales_total_reconciliation),
+    ("product_discounts_monthly", sales.product_discounts_monthly, model.product_discounts_monthly),
+    ("warm_spells", climate.warm_spells, model.warm_spells),
 ]
 
 

@@ -324,3 +324,46 @@ def filled_map_view(records: DataFrame, reach_km: float = 1200.0) -> DataFrame:
 def filled_anomaly_map(spark: SparkSession, root: str) -> DataFrame:
     """Monthly world map of temperature anomaly, with unreported cells filled from reports within 1200 km."""
     return filled_map_view(read_records(spark, root, CLIMATE_TOPIC))
+
+
+def temperature_index_view(filled: DataFrame) -> DataFrame:
+    """Monthly anomaly of the globe and each hemisphere from a filled map, weighted by cell area,
+    with the shares of the area that have a value and that have reports."""
+    edge = lambda side: F.sin(F.radians(F.col("latitude") + side * GRID_STEP / 2))
+    regions = F.array(F.lit("global"), F.when(F.col("latitude") > 0, "north").otherwise("south"))
+    cells = filled.withColumn("area", edge(1) - edge(-1)).withColumn("region", F.explode(regions))
+    # the sines of a hemisphere's edges add up to 1 in each column of the grid
+    whole = F.when(F.col("region") == "global", 2.0 * GRID_COLUMNS).otherwise(1.0 * GRID_COLUMNS)
+    share = lambda area: F.least(area / whole, F.lit(1.0))
+    return cells.groupBy("month", "region").agg(
+        (F.sum(F.col("anomaly") * F.col("area")) / F.sum("area")).alias("anomaly"), F.sum("area").alias("area"),
+        F.coalesce(F.sum(F.when(F.col("reported"), F.col("area"))), F.lit(0.0)).alias("reported"),
+    ).select("month", "region", "anomaly", share(F.col("area")).alias("coverage"), share(F.col("reported")).alias("reported_coverage"))
+
+
+def global_temperature_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperature anomaly of the globe and each hemisphere, weighted by area."""
+    return temperature_index_view(filled_anomaly_map(spark, root))
+
+
+def warm_spells_view(records: DataFrame, threshold: float = 1.0, least_days: int = 5) -> DataFrame:
+    """Maximal runs of at least ``least_days`` consecutive days whose mean is above ``threshold`` in a 10-degree cell.
+
+    Consecutive warm days share the difference between their date and their rank, which is
+    taken over a cell's days and so over few rows.
+    """
+    place = ["cell_lat", "cell_lon"]
+    daily = complete(readings(records, need_time=True)).groupBy(
+        cell(F.col("lat")).alias("cell_lat"), cell(F.col("lon")).alias("cell_lon"), TC.epoch_day(F.col("t")).alias("day"),
+    ).agg(F.count(F.lit(1)).alias("readings"), F.avg("anom").alias("mean"))
+    warm = daily.where((F.col("mean") > threshold + 1e-9) & F.col("day").isNotNull())
+    rank = F.row_number().over(Window.partitionBy(*place).orderBy("day"))
+    return warm.withColumn("_run", F.date_sub("day", rank)).groupBy(*place, "_run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("readings").alias("readings"), F.avg("mean").alias("mean_anomaly"), F.max("mean").alias("peak_anomaly"),
+    ).where(F.col("days") >= least_days).drop("_run")
+
+
+def warm_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of at least five consecutive warm days per 10-degree cell."""
+    return warm_spells_view(read_records(spark, root, CLIMATE_TOPIC))

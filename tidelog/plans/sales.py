@@ -18,6 +18,7 @@ from ..operators import events as E
 from ..operators.ordering import positions
 from ..schemas import SALES_TOPIC
 from ..sources import read_records
+from .ingest import ingest_sales_table
 
 MONEY = "decimal(38,2)"
 
@@ -32,10 +33,11 @@ def _summary_aggs():
     ]
 
 
-def _summary_rows(records: DataFrame) -> DataFrame:
-    """Sales events by the scrub read (as the summary endpoint reads them) that have a document id."""
-    ev = E.read_events(records, read="scrub", members=("fullDocument",))
+def summary_rows(records: DataFrame, read: str = "scrub") -> DataFrame:
+    """Sales events that have a document id, by default by the scrub read (as the summary endpoint reads them)."""
+    ev = E.read_events(records, read=read, members=("_id", "fullDocument"))
     rows = ev.select(
+        "topic", "partition", "offset", E.token().alias("token"),
         E.doc_id().alias("document_id"), E.doc_text("product").alias("product"),
         J.as_number(E.doc_member("sales")).alias("sales"), J.as_money(E.doc_member("sales")).alias("amount"),
     )
@@ -44,7 +46,7 @@ def _summary_rows(records: DataFrame) -> DataFrame:
 
 def sales_summary_view(records: DataFrame, by=("product",)) -> DataFrame:
     """Per group: events with a document, and total, average, min and max sales."""
-    rows = _summary_rows(records)
+    rows = summary_rows(records)
     if by:
         return rows.groupBy(*by).agg(*_summary_aggs())
     return rows.agg(*_summary_aggs())
@@ -298,3 +300,30 @@ def forecast_counts(series: DataFrame, horizon: int = 14) -> DataFrame:
 def order_count_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast daily sales order counts for the next 14 days."""
     return forecast_counts(order_count_series(spark, root).select("day", "order_count"))
+
+
+def discounts_view(lines: DataFrame) -> DataFrame:
+    """Per product and month: the usual unit price, and lines sold below it with the revenue given up.
+
+    ``lines`` are rows of the typed sales table. The most frequent unit price is the usual
+    one, the highest of several. Lines are added up per price first, so names are folded and
+    prices compared on few rows.
+    """
+    sold = lines.where("operation_type = 'insert' and product is not null and qty >= 1 and sales > 0")
+    price = F.round(F.col("sales").cast(MONEY) / F.col("qty").cast("decimal(20,0)"), 2).cast("decimal(18,2)").alias("price")
+    added = [F.count(F.lit(1)).alias("lines"), F.sum(F.col("qty").cast("decimal(20,0)")).cast("decimal(38,0)").alias("qty"), F.sum("sales").cast(MONEY).alias("sales")]
+    spelled = sold.groupBy(TC.month_start(F.col("day")).alias("month"), F.col("product").alias("name"), price).agg(*added)
+    prices = spelled.groupBy("month", T.fold_name(F.col("name")).alias("product"), "price").agg(
+        F.sum("lines").alias("lines"), F.sum("qty").cast("decimal(20,0)").alias("qty"), F.sum("sales").cast(MONEY).alias("sales"))
+    usual = F.max(F.struct("lines", "price")).over(Window.partitionBy("month", "product"))["price"]
+    below = F.col("price") < F.col("list_price")
+    return prices.withColumn("list_price", usual).groupBy("month", "product").agg(
+        F.first("list_price").alias("list_price"), F.sum("lines").alias("order_lines"),
+        F.coalesce(F.sum(F.when(below, F.col("lines"))), F.lit(0)).alias("discounted_lines"), F.sum("sales").cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum(F.when(below, F.col("list_price") * F.col("qty") - F.col("sales"))), F.lit(0)).cast(MONEY).alias("discount_amount"),
+    )
+
+
+def product_discounts_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines sold below a product's usual unit price in a month, and the revenue given up."""
+    return discounts_view(ingest_sales_table(spark, root))
