@@ -170,7 +170,6 @@ def _ids(file, text):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer_path(file))
-    t.encode_special_tokens = True
     return [*t.encode(text, add_special_tokens=False).ids, 0]
 
 

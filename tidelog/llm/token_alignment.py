@@ -140,7 +140,7 @@ def _byte_letters() -> dict[str, int]:
 @functools.lru_cache(maxsize=2)
 def _both(byte_level: str, pieces: str):
     """Encoders of both files for this worker, each with its tokens' bytes."""
-    a, b, letters = Encoder(byte_level), _PieceEncoder(pieces), _byte_letters()
+    a, b, letters = Encoder(byte_level, plain_names=True), _PieceEncoder(pieces), _byte_letters()
     names = [a.tokenizer.id_to_token(i) for i in range(a.tokenizer.get_vocab_size())]
     return (a, _join_bytes([bytes(letters[c] for c in x) for x in names])), (b, _join_bytes(b.tokenizer.spelled))
 

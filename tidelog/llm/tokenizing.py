@@ -37,14 +37,18 @@ def pick(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of texts by a file of the tokenizers library; names of special tokens in a text are ordinary text."""
+    """Ids of texts by a file of the tokenizers library.
 
-    def __init__(self, path: str):
+    Names of special tokens in a text give their ids, as in a plain call of the library;
+    with ``plain_names`` they are ordinary text.
+    """
+
+    def __init__(self, path: str, plain_names: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel part
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_names
         self.forget()
 
     def forget(self) -> None:
