@@ -226,6 +226,14 @@ def test_url_rules_and_classifier(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge(pages).collect()} == urls
 
 
+def test_quality_with_columns_of_any_name(spark):
+    docs = frame(spark)
+    plain = quality_rules.judge_quality(docs).select("doc_id", "kept", "log_perplexity")
+    named = quality_rules.judge_quality(docs.withColumnsRenamed({"kept": "half"}).selectExpr("*", "doc_id as tongue"))
+    assert sorted(map(tuple, named.select("doc_id", "kept", "log_perplexity").collect())) == sorted(map(tuple, plain.collect()))
+    assert {(r["half"], r["tongue"] - r["doc_id"]) for r in named.collect()} == {("extra", 0)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert lm_scoring.score_texts(none, lm_scoring.train_word_model(none)).count() == 0

@@ -127,7 +127,7 @@ def _count_windows(texts: DataFrame, text: str) -> DataFrame:
                         held, size = {}, 0
         yield from sent(held)
 
-    counted = texts.select("tongue", "half", text).mapInArrow(count, "tongue long, packed long, prose_0 long, prose_1 long")
+    counted = texts.select("_tongue", "_half", text).mapInArrow(count, "tongue long, packed long, prose_0 long, prose_1 long")
     return counted.groupBy("tongue", "packed").agg(F.sum("prose_0").alias("prose_0"), F.sum("prose_1").alias("prose_1"))
 
 
@@ -172,7 +172,7 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang",
     folder, parts = work_dir(spark, "quality"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c in texts.columns if c not in _ADDED]
     tongue = F.xxhash64(F.col(language).cast("string"))
-    spoken = texts.select(*others).withColumns({"tongue": tongue, "half": F.xxhash64(text).bitwiseAND(1)})
+    spoken = texts.select(*others).withColumns({"_tongue": tongue, "_half": F.xxhash64(text).bitwiseAND(1)})
     likely = _likely(spoken, text, folder, parts)
     at = others.index(text)
 
