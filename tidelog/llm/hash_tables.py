@@ -9,6 +9,7 @@ large share of the input is one entry of each block.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 import tempfile
@@ -19,10 +20,22 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-BLOCKS = pa.schema([("part", pa.int32()), ("codes", pa.binary()), ("sums", pa.binary())])
-BLOCKS_DDL = "part int, codes binary, sums binary"
+BLOCKS = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("width", pa.int64()), ("codes", pa.binary()), ("sums", pa.binary())])
+BLOCKS_DDL = "part int, n long, width long, codes binary, sums binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The bytes of an array, compressed; equal places of its values stand together, as they are often alike."""
+    return pa.compress(np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` values of a packed array."""
+    width = np.dtype(kind).itemsize
+    places = np.frombuffer(pa.decompress(packed, n * width, codec="zstd"), dtype=np.uint8).reshape(width, n)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
 def edges(parts: int) -> np.ndarray:
@@ -46,7 +59,7 @@ def blocks(found: Iterable[tuple[np.ndarray, list[np.ndarray]]], parts: int, hol
         codes, values = add_up(np.concatenate([c for c, _ in held]), [np.concatenate(v) for v in zip(*(v for _, v in held))])
         cuts = [0, *np.searchsorted(codes, edges(parts)), len(codes)]
         sums = np.array(values, dtype=np.float32)
-        rows = [(i, codes[a:b].tobytes(), sums[:, a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        rows = [(i, b - a, len(sums), pack(np.diff(codes[a:b], prepend=np.uint64(0))), pack(np.ascontiguousarray(sums[:, a:b]))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), BLOCKS.types)], schema=BLOCKS)
 
     held, size = [], 0
@@ -87,6 +100,18 @@ def _local(folder: str) -> str:
     return copy
 
 
+@contextlib.contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside delete their shuffle files when they end, not when the session's memory is next cleaned."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def smallest(values: np.ndarray) -> np.ndarray:
     """Whole numbers in the narrowest type that holds them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
@@ -102,8 +127,9 @@ def store(parts_of: DataFrame, folder: str, parts: int,
     """
     def merge(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        codes = [np.frombuffer(x, dtype=np.uint64) for x in group["codes"].to_pylist()]
-        sums = [np.frombuffer(x, dtype=np.float32).reshape(-1, len(c)) for x, c in zip(group["sums"].to_pylist(), codes)]
+        sizes, width = group["n"].to_pylist(), group["width"][0].as_py()
+        codes = [np.cumsum(unpack(x, n, np.uint64), dtype=np.uint64) for x, n in zip(group["codes"].to_pylist(), sizes)]
+        sums = [unpack(x, n * width, np.float32).reshape(width, n) for x, n in zip(group["sums"].to_pylist(), sizes)]
         codes, sums = add_up(np.concatenate(codes), np.concatenate(sums, axis=1))
         sums = np.array(sums)
         if least:
@@ -113,8 +139,9 @@ def store(parts_of: DataFrame, folder: str, parts: int,
             save_array(folder, f"{part:05d}-{name}", values)
         return pa.table({"name": pa.array(list(figures), pa.string()), "value": pa.array([float(x) for x in figures.values()], pa.float64())})
 
-    merged = parts_of.groupBy("part").applyInArrow(merge, "name string, value double")
-    return {r["name"]: r["total"] for r in merged.groupBy("name").agg({"value": "sum"}).withColumnRenamed("sum(value)", "total").collect()}
+    with shuffles_freed(parts_of.sparkSession):
+        merged = parts_of.groupBy("part").applyInArrow(merge, "name string, value double")
+        return {r["name"]: r["total"] for r in merged.groupBy("name").agg({"value": "sum"}).withColumnRenamed("sum(value)", "total").collect()}
 
 
 class Table:
@@ -127,7 +154,7 @@ class Table:
     def array(self, part: int, name: str) -> np.ndarray | None:
         if (part, name) not in self.arrays:
             path = f"{self.folder}/{part:05d}-{name}.npy"
-            self.arrays[part, name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            self.arrays[part, name] = np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
         return self.arrays[part, name]
 
     def find_sorted(self, codes: np.ndarray, *names: str) -> list[np.ndarray]:

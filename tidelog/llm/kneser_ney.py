@@ -4,14 +4,18 @@ Sequences of tokens are counted from the longest n-grams down. Each level is one
 pass over the text: the counts of the level above are looked up, and every
 occurrence adds its share of a distinct n-gram to the shorter n-grams that end
 and begin it. So each level is one aggregation by code, whose map side adds up
-frequent n-grams before they are sent. The levels are stored as sorted arrays
+frequent n-grams before they are sent. Levels between the longest n-grams and
+single tokens are counted in a few passes, each for its ranges of codes, so that only
+a part of a level lies in shuffle files at once. The levels are stored as sorted arrays
 (:mod:`hash_tables`) that workers map to score texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +25,9 @@ from pyspark.sql import DataFrame
 from .hash_tables import BLOCKS_DDL, blocks, smallest, store, table
 from .textbytes import chain
 
+#: Passes over the text for each level but the longest and that of single tokens, which are few.
+PASSES = 2
+
 
 class Sequences(NamedTuple):
     """Token codes with their left context; ``scored`` are the positions that count, ``weight`` how often each does."""
@@ -59,6 +66,12 @@ def _given_up(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return discounts[np.minimum(counts, 3).astype(np.int64)]
 
 
+def _shares(parts: int, passes: int) -> list[tuple[np.uint64, np.uint64]]:
+    """The first and last code of each pass; a range of codes belongs to one pass."""
+    cuts = sorted({i * parts // passes for i in range(passes + 1)})
+    return [(np.uint64((a << 64) // parts), np.uint64((b << 64) // parts - 1)) for a, b in zip(cuts, cuts[1:])]
+
+
 @dataclass(frozen=True)
 class Model:
     """A trained model: where its tables lie, and the few figures that hold for all of them."""
@@ -109,7 +122,7 @@ def train(text: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Sequences]]
     for k in range(order, 1, -1):
         gives = discounts[0]
 
-        def shorter(batches, k=k, gives=gives):
+        def shorter(batches, share_of, k=k, gives=gives):
             above = table(f"{folder}/{k}", parts)
 
             def found():
@@ -120,7 +133,9 @@ def train(text: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Sequences]]
                     else:
                         seen, count = above.find(grams[-1][at], "seen", "count")
                     share, none = s.weight / seen, np.zeros(len(at))
-                    yield np.concatenate((grams[-2][at], grams[-2][at - 1])), [np.concatenate(v) for v in (
+                    codes = np.concatenate((grams[-2][at], grams[-2][at - 1]))
+                    own = (codes >= share_of[0]) & (codes <= share_of[1])
+                    yield codes[own], [np.concatenate(v)[own] for v in (
                         (s.weight, none), (share, none), (none, share * count), (none, share * _given_up(count, gives)))]
 
             yield from blocks(found(), parts)
@@ -131,7 +146,9 @@ def train(text: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Sequences]]
             figures = _counts_of_counts(count) | {"tokens": seen.sum(), "types": np.count_nonzero(seen)}
             return {"seen": smallest(seen), "count": smallest(count), "total": smallest(total), "backoff": backoff}, figures
 
-        figures = store(text.mapInArrow(shorter, BLOCKS_DDL), f"{folder}/{k - 1}", parts, keep)
+        figures = Counter()
+        for share in _shares(parts, PASSES if k > 2 else 1):
+            figures.update(store(text.mapInArrow(partial(shorter, share_of=share), BLOCKS_DDL), f"{folder}/{k - 1}", parts, keep))
         discounts.insert(0, _discounts(figures))
 
     spare = sum(figures.get(f"with {i}", 0.0) * discounts[0][min(i, 3)] for i in range(1, 6))

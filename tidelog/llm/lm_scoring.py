@@ -18,6 +18,9 @@ from ..sources.tables import table_path
 from .kneser_ney import Model, Sequences, train
 from .textbytes import Block, text_blocks, words
 
+#: Text that is looked up at once: each lookup visits every range of the model's codes.
+LOOKUP_BYTES = 1 << 20
+
 _BEGIN, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -39,7 +42,7 @@ def _sequences(block: Block, order: int) -> tuple[Sequences, np.ndarray]:
 def train_word_model(texts: DataFrame, order: int = 2, text: str = "text") -> Model:
     """A word model of all texts. Null counts as empty; an empty text is one end token."""
     def read(batch: pa.RecordBatch):
-        for block in text_blocks(batch.column(0)):
+        for block in text_blocks(batch.column(0), LOOKUP_BYTES):
             yield _sequences(block, order)[0]
 
     spark = texts.sparkSession
@@ -62,7 +65,7 @@ def score_texts(texts: DataFrame, model: Model, text: str = "text") -> DataFrame
     def score(batches):
         for batch in batches:
             parts = []
-            for block in text_blocks(batch.column(len(others))):
+            for block in text_blocks(batch.column(len(others)), LOOKUP_BYTES):
                 sequences, row = _sequences(block, model.order)
                 log_p, seen = model.score(sequences)
                 add = lambda values: np.bincount(row, weights=values, minlength=block.rows)
