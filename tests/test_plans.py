@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidelog.plans import activity, endpoints, sales
+from tidelog.plans import activity, documents, endpoints, sales
 
 
 def plan(df) -> str:
@@ -33,3 +33,9 @@ def test_no_row_at_a_time_python(spark, small_root):
     for df in (endpoints.latest_sales(spark, small_root), sales.product_sales_daily(spark, small_root),
                activity.operation_mix(spark, small_root)):
         assert "BatchEvalPython" not in plan(df)
+
+
+def test_version_history_sends_no_events_through_the_driver(spark, small_root):
+    history = documents.document_version_history(spark, small_root)
+    history.collect()
+    assert "BroadcastExchange" not in plan(history)

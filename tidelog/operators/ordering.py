@@ -28,10 +28,13 @@ from ..session import checkpoint_root
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str = "position",
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, many_groups: bool = False) -> DataFrame:
     """Adds ``out`` = 1, 2, ... within each ``group`` in ``order`` (a dense row number).
 
-    Rows that tie on every order column receive consecutive numbers in any order.
+    Rows that tie on every order column receive consecutive numbers in any order. Set
+    ``many_groups`` if the groups grow with the rows, as documents do: the fragment table
+    is then joined by a shuffle. Spark estimates checkpointed rows far too small when wide
+    columns were left out before, and would broadcast the table through the driver.
     """
     group = list(group)
     order = list(order)
@@ -47,7 +50,7 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], out:
     )
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     frags = frags.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = tagged.join(frags, ["_pid", *group], "inner")
+    joined = tagged.join(frags.hint("merge") if many_groups else frags, ["_pid", *group], "inner")
     pos = F.col("_before") + F.col("_mid") - F.col("_first") + 1
     return joined.withColumn(out, pos.cast("bigint")).drop("_pid", "_mid", "_cnt", "_first", "_before")
 

@@ -63,9 +63,10 @@ def history_events(records: DataFrame) -> DataFrame:
 
 def history_from_events(ev: DataFrame) -> DataFrame:
     """Numbers each document's events and pairs each version with the next one's start."""
-    numbered = positions(ev, DOC, event_order(), out="version")
+    numbered = positions(ev, DOC, event_order(), out="version", many_groups=True)
     nxt = numbered.select(*DOC, (F.col("version") - 1).alias("version"), F.col("t").alias("_next_t"))
-    joined = numbered.join(nxt, [*DOC, "version"], "left")
+    # as many rows as events, whatever their estimated size: never broadcast
+    joined = numbered.join(nxt.hint("merge"), [*DOC, "version"], "left")
     return joined.select(
         *DOC, "version",
         TC.epoch_timestamp(F.col("t")).alias("valid_from"),
