@@ -39,3 +39,8 @@ def test_version_history_sends_no_events_through_the_driver(spark, small_root):
     history = documents.document_version_history(spark, small_root)
     history.collect()
     assert "BroadcastExchange" not in plan(history)
+
+
+def test_orphans_broadcast_the_small_export_at_most(spark, small_root):
+    orphans = documents.orphan_change_events(spark, small_root)
+    assert plan(orphans).count("BroadcastExchange") <= 1

@@ -65,7 +65,8 @@ def last_before(df: DataFrame, group: Sequence[str], pos: str, value: str, out:
     The group's sequence is cut into blocks of ``block`` positions: a window runs
     per (group, block), so no window partition exceeds ``block`` rows, and the
     value carried into each block comes from a running ``last`` over a per-block
-    summary that has one row per block.
+    summary that has one row per block. The summary has a row for each group at least, so
+    it is joined by a shuffle and never broadcast.
     """
     group = list(group)
     blocked = df.withColumn("_blk", F.floor((F.col(pos) - 1) / block))
@@ -77,5 +78,5 @@ def last_before(df: DataFrame, group: Sequence[str], pos: str, value: str, out:
     )
     w_blk = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, "_blk", F.last("_blk_last", ignorenulls=True).over(w_blk).alias("_carry"))
-    joined = local.join(carry, [*group, "_blk"], "left")
+    joined = local.join(carry.hint("merge"), [*group, "_blk"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_blk", "_local", "_carry")

@@ -160,7 +160,7 @@ def orphans_view(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     key = ["db", "coll", "document_id"]
     ev = change_events(records).where(F.col("db").isNotNull() & F.col("op").isin(*OPERATIONS))
     ev = ev.select(*key, "token", "t", "i", "offset", "partition", "op")
-    numbered = positions(ev, key, event_order())
+    numbered = positions(ev, key, event_order(), many_groups=True)
     marked = numbered.withColumn(
         "_exists_after", F.when(F.col("op") == "insert", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
     )
