@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidelog.plans import activity, documents, endpoints, sales
+from tidelog.plans import activity, documents, endpoints, restatements, sales
 
 
 def plan(df) -> str:
@@ -44,3 +44,7 @@ def test_version_history_sends_no_events_through_the_driver(spark, small_root):
 def test_orphans_broadcast_the_small_export_at_most(spark, small_root):
     orphans = documents.orphan_change_events(spark, small_root)
     assert plan(orphans).count("BroadcastExchange") <= 1
+
+
+def test_restatements_send_no_versions_through_the_driver(spark, small_root):
+    assert "BroadcastExchange" not in plan(restatements.revenue_restatements(spark, small_root))

@@ -39,7 +39,7 @@ def restatements_view(records: DataFrame, collection: str = "adv_works") -> Data
     document with very many versions is no single task's work.
     """
     events = change_events(records, members=_MEMBERS).where(F.col("coll") == collection)
-    versions = positions(events.select(*DOC, "t", "i", "offset", "partition", "op", amount_written().alias("written")), DOC, event_order(), out="version")
+    versions = positions(events.select(*DOC, "t", "i", "offset", "partition", "op", amount_written().alias("written")), DOC, event_order(), out="version", many_groups=True)
     first = F.when(F.col("version") == 1, F.struct("op", "t"))
     versions = last_before(versions.withColumn("first", first), DOC, "version", "first", "began", inclusive=True)
     versions = last_before(versions, DOC, "version", "written", "before").where("began.op = 'insert'")
