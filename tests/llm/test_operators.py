@@ -10,10 +10,13 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidelog.llm import (exact_dedup, lm_scoring, near_dedup, packing, passage_dedup, piece_lattice, quality_rules,
                          token_records, toxicity, url_filter)
+from tidelog.llm.hash_tables import Table
+from tidelog.llm.textbytes import text_blocks
 from tidelog.llm.tokenizing import tokenizer_path
 from tidelog.session import work_dir
 
@@ -63,6 +66,16 @@ def test_model_scores_equal_kneser_ney_by_hand(spark):
         assert (got[key]["n_tokens"], got[key]["n_known"], got[key]["train_tokens"]) == (len(words) - 1, len(words) - 1, n)
 
 
+def test_scoring_looks_up_each_run_of_words_once(spark, monkeypatch):
+    text = prose(5, 400)
+    model = lm_scoring.train_word_model(spark.createDataFrame([(text,)], "text string"), order=3)
+    looked_up, find = [], Table.find
+    monkeypatch.setattr(Table, "find", lambda self, codes, *names: looked_up.append(len(codes)) or find(self, codes, *names))
+    block, = text_blocks(pa.array([text]))
+    scores, _ = model.score(lm_scoring._sequences(block, 3)[0])
+    assert sum(looked_up) <= 3 * (len(scores) + 1)
+
+
 def test_quality_counts(spark):
     got = {r["doc_id"]: r for r in quality_rules.judge_quality(frame(spark)).collect()}
     assert len(got) == len(TEXTS)

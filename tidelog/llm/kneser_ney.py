@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .hash_tables import BLOCKS_DDL, blocks, smallest, store, table
+from .hash_tables import BLOCKS_DDL, Table, blocks, smallest, store, table
 from .textbytes import chain
 
 #: Passes over the text for each level but the longest and that of single tokens, which are few.
@@ -47,6 +47,35 @@ def _grams(codes: np.ndarray, order: int) -> list[np.ndarray]:
     return found
 
 
+def _with_contexts(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions ``at`` and those right before them, each once; and where in that list either of each pair stands.
+
+    In running text most tokens are the context of the next, so their n-grams need looking up only once.
+    """
+    needed = np.zeros(size, dtype=bool)
+    needed[at] = needed[at - 1] = True
+    place = np.cumsum(needed) - 1
+    return np.flatnonzero(needed), place[at], place[at - 1]
+
+
+def _shortened(text: Sequences, k: int, above: Table, gives: np.ndarray, longest: bool, share_of: tuple[np.uint64, np.uint64]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """What a text's ``k``-grams add to the distinct shorter n-grams with codes in ``share_of``."""
+    grams = _grams(text.codes, k)
+    needed, end, begin = _with_contexts(text.scored, len(text.codes))
+    codes = grams[-2][needed]
+    own = (codes >= share_of[0]) & (codes <= share_of[1])
+    distinct, back = np.unique(codes[own], return_inverse=True)
+    place = np.full(len(codes), len(distinct))  # what other passes count goes to one more place, which is cut off
+    place[own] = back
+    counted = np.flatnonzero(own[end] | own[begin])
+    end, begin, weight = place[end[counted]], place[begin[counted]], text.weight[counted]
+    found = above.find(grams[-1][text.scored[counted]], *(("count",) if longest else ("seen", "count")))
+    seen, count = found[0], found[-1]
+    share = weight / seen
+    add = lambda at, values: np.bincount(at, weights=values, minlength=len(distinct) + 1)[:-1]
+    return distinct, [add(end, weight), add(end, share), add(begin, share * count), add(begin, share * _given_up(count, gives))]
+
+
 def _counts_of_counts(counts: np.ndarray) -> dict[str, float]:
     few = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)
     return {f"with {i}": few[i] for i in range(1, 6)} | {"sum": counts.sum()}
@@ -91,15 +120,21 @@ class Model:
     def score(self, text: Sequences) -> tuple[np.ndarray, np.ndarray]:
         """For each scored position, log10 of the token's probability and the token's count in the training text."""
         grams = _grams(text.codes, self.order)
-        at = text.scored
-        seen, count = table(f"{self.folder}/1", self.parts).find(grams[0][at], "seen", "count")
+        needed, end, begin = _with_contexts(text.scored, len(text.codes))
+        find = lambda k, at, *names: table(f"{self.folder}/{k}", self.parts).find(grams[k - 1][at], *names)
+        seen, count, total, backoff = find(1, needed, "seen", "count", "total", "backoff")
+        seen, count = seen[end], count[end]
         p = (count - _given_up(count, self.discounts[0]) + self.spare / (self.types + 1)) / max(self.endings, 1.0)
         if not self.endings:
             p += 1.0
         for k in range(2, self.order + 1):
-            total, backoff = table(f"{self.folder}/{k - 1}", self.parts).find(grams[k - 2][at - 1], "total", "backoff")
-            count, = table(f"{self.folder}/{k}", self.parts).find(grams[k - 1][at], "count")
-            p = np.where(total > 0, (count - _given_up(count, self.discounts[k - 1])) / np.maximum(total, 1) + backoff * p, p)
+            before, rest = total[begin], backoff[begin]
+            if k < self.order:
+                count, total, backoff = find(k, needed, "count", "total", "backoff")
+                count = count[end]
+            else:
+                count, = find(k, text.scored, "count")
+            p = np.where(before > 0, (count - _given_up(count, self.discounts[k - 1])) / np.maximum(before, 1) + rest * p, p)
         return np.log10(p), seen
 
 
@@ -125,20 +160,8 @@ def train(text: DataFrame, read: Callable[[pa.RecordBatch], Iterator[Sequences]]
         def shorter(batches, share_of, k=k, gives=gives):
             above = table(f"{folder}/{k}", parts)
 
-            def found():
-                for s in (s for b in batches for s in read(b)):
-                    grams, at = _grams(s.codes, k), s.scored
-                    if k == order:
-                        seen, = count, = above.find(grams[-1][at], "count")
-                    else:
-                        seen, count = above.find(grams[-1][at], "seen", "count")
-                    share, none = s.weight / seen, np.zeros(len(at))
-                    codes = np.concatenate((grams[-2][at], grams[-2][at - 1]))
-                    own = (codes >= share_of[0]) & (codes <= share_of[1])
-                    yield codes[own], [np.concatenate(v)[own] for v in (
-                        (s.weight, none), (share, none), (none, share * count), (none, share * _given_up(count, gives)))]
-
-            yield from blocks(found(), parts)
+            found = (_shortened(s, k, above, gives, k == order, share_of) for b in batches for s in read(b))
+            yield from blocks(found, parts)
 
         def keep(codes, sums):
             seen, count, total = np.rint(sums[:3])
