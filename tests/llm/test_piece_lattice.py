@@ -42,3 +42,10 @@ def test_whole_texts_take_the_best_path(spark):
         unknown = sum(c not in pieces for c in texts[r["id"]])
         score = sum(model.get_score(i) for i in r["ids"] if not model.is_byte(i)) + UNKNOWN * unknown
         assert math.isclose(score, best_score(texts[r["id"]], pieces, longest), rel_tol=1e-9), r["id"]
+
+
+def test_substrings_reach_as_far_as_pieces_do(spark):
+    pieces = spark.createDataFrame([("a", 0, -1.0), ("ab", 1, -2.0), ("abcde", 2, -3.0)], "piece string, id int, score double")
+    made = piece_lattice.candidates(spark.createDataFrame([("zzzzzzabcdefgh",)], "word string"), pieces).collect()
+    assert {r["piece"] for r in made} >= {"a", "ab", "abc", "abcd", "abcde"}
+    assert all(r["size"] <= (5 if r["begin"] == 7 else 2) for r in made)

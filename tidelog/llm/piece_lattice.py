@@ -67,17 +67,27 @@ def _part_spans(block: Block, path: str) -> tuple[np.ndarray, np.ndarray]:
     return start, np.append(start[1:], len(data))
 
 
+def candidates(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``(word, begin, size, piece)``: the substrings of ``words(word)`` that may be pieces.
+
+    From each character on they are as long as the longest piece with the same first
+    three characters, so that most that are no piece are never made.
+    """
+    reach = pieces.groupBy(F.substring("piece", 1, 3).alias("head")).agg(F.max(F.length("piece")).alias("reach"))
+    begins = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("begin")).withColumn("head", F.substring("word", F.col("begin"), 3))
+    longest = F.least(F.coalesce("reach", F.lit(2)), F.length("word") - F.col("begin") + 1)
+    spans = begins.join(F.broadcast(reach), "head", "left").select("word", "begin", F.explode(F.sequence(F.lit(1), longest)).alias("size"))
+    return spans.withColumn("piece", F.substring("word", F.col("begin"), F.col("size")))
+
+
 def best_paths(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
     """Adds ``ids`` to ``words(word)``: the pieces of the path with the largest total score.
 
     ``first_byte`` is the id of the piece for byte 0; those of the other bytes follow.
     """
     longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
-    begins = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("begin"))
-    spans = begins.select("word", "begin", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("begin") + 1))).alias("size"))
-    parts = spans.withColumn("piece", F.substring("word", F.col("begin"), F.col("size")))
     # the vocabulary bounds the piece table, so it goes to the words, whose substrings stay together
-    matched = parts.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
+    matched = candidates(words, pieces).join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
     digits = F.hex(F.encode("piece", "UTF-8"))
     spelled = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + first_byte)
     edge = F.struct((F.col("begin") + F.col("size") - 1).alias("end"), "size", F.coalesce("score", F.lit(_UNKNOWN)).alias("score"),
