@@ -19,9 +19,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from .worker_memory import kept, setting
+
 BLOCKS = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("width", pa.int64()), ("codes", pa.binary()), ("sums", pa.binary())])
 BLOCKS_DDL = "part int, n long, width long, codes binary, sums binary"
 
@@ -100,16 +101,9 @@ def _local(folder: str) -> str:
     return copy
 
 
-@contextlib.contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
     """Queries made and run inside delete their shuffle files when they end, not when the session's memory is next cleaned."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def smallest(values: np.ndarray) -> np.ndarray:
@@ -176,15 +170,6 @@ class Table:
         return [v[back] for v in self.find_sorted(distinct, *names)]
 
 
-_open: dict[tuple, Table] = {}
-
-
 def table(folder: str, parts: int) -> Table:
     """One open table for each worker; those of earlier stages are let go, as mapped pages count as its memory."""
-    context = TaskContext.get()
-    key = (context.stageId() if context else None, folder, parts)
-    if key not in _open:
-        for old in [k for k in _open if k[0] != key[0]]:
-            del _open[old]
-        _open[key] = Table(folder, parts)
-    return _open[key]
+    return kept(Table, folder, parts)

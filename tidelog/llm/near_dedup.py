@@ -31,6 +31,7 @@ from ..session import work_dir
 from ..sources.tables import table_path
 from .hash_tables import BLOCKS_DDL, blocks, save_array, store, table
 from .textbytes import Block, chain, mix, text_blocks, words
+from .worker_memory import let_go, small_batches
 
 BANDS, BAND_HASHES = 24, 5
 HASHES = BANDS * BAND_HASHES
@@ -197,10 +198,12 @@ def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int
     folder, parts = work_dir(spark, "near_copies"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     def sign(batches):
+        let_go()
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 codes, begins = shingle_sets(block, size)
@@ -216,7 +219,8 @@ def group_near_copies(texts: DataFrame, key: str, text: str = "text", size: int
     bands = bands.select("slot", F.xxhash64("slot", F.substring("value", F.col("slot") * width + 1, F.lit(width))).alias("band"), "node")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("lead")).where("n > 1")
     members = written(bands.join(shared, "band"), "members")
-    shelf = _shelve(texts.select(text), members.select("node").distinct(), size, folder, parts)
+    with small_batches(spark):
+        shelf = _shelve(texts.select(text), members.select("node").distinct(), size, folder, parts)
     needed = fewest_matches(similarity, miss)
 
     def with_lead(batches):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from ..sources.tables import table_path
 from .tokenizing import encoded, tokenizer_path
+from .worker_memory import small_batches
 
 CAPACITY = 2048
 
@@ -97,7 +98,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(length), task, dtype=np.int32)), pa.array(rank)], names=[*batch.schema.names, "_task", "_rank"])
 
     schema = spark.createDataFrame([], pieces.schema).schema.add("_task", "integer").add("_rank", "long")
-    pieces.mapInArrow(number, schema).write.parquet(f"{folder}/numbered")
+    with small_batches(spark):
+        pieces.mapInArrow(number, schema).write.parquet(f"{folder}/numbered")
     numbered = spark.read.parquet(f"{folder}/numbered")
     counts = numbered.groupBy("length", "_task").agg(F.count(F.lit(1)).alias("n"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most one row for each length up to the capacity

@@ -33,6 +33,7 @@ from ..session import work_dir
 from ..sources.tables import table_path
 from .hash_tables import BLOCKS_DDL, Table, blocks, edges, save_array, store, table
 from .textbytes import Block, chain, span_codes, text_blocks
+from .worker_memory import small_batches
 
 ANCHOR = 24
 #: Bytes of text around anchors that a task gathers before it sends them.
@@ -307,7 +308,8 @@ def remove_repeats(texts: DataFrame, key: str, text: str = "text", length: int =
     others = [c for c in texts.columns if c not in (text, "n_bytes", "n_removed", "n_spans")]
     content = F.coalesce(F.col(text), F.lit(""))
     coded = texts.select(*others, F.col(key).cast("long").alias("_key"), F.xxhash64(content).alias("_code"), content.alias("_text"))
-    _store_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), folder, parts, length, often)
+    with small_batches(spark):
+        _store_repeats(coded.select(F.col("_key").alias("key"), F.col("_code").alias("code"), F.col("_text").alias("text")), folder, parts, length, often)
 
     def cut(batches):
         stored, at = table(f"{folder}/repeats", parts), len(others)

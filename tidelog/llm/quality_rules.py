@@ -22,6 +22,7 @@ from ..sources.tables import table_path
 from .hash_tables import BLOCKS_DDL, blocks, store, table
 from .kneser_ney import Sequences, train
 from .textbytes import Block, byte_set, chain, mix, span_codes, text_blocks, words
+from .worker_memory import let_go, small_batches
 
 SYMBOLS = byte_set(b"[#*$%&|<>]")
 ORDER = 5
@@ -106,6 +107,7 @@ def _count_windows(texts: DataFrame, text: str) -> DataFrame:
                                              names=["tongue", "packed", "prose_0", "prose_1"])
 
     def count(batches):
+        let_go()
         held, size = {}, 0
         for batch in batches:
             tongues, halves = (batch.column(i).to_numpy() for i in (0, 1))
@@ -142,7 +144,8 @@ def _spelled(batch: pa.RecordBatch, half: int) -> Sequences:
 def _likely(texts: DataFrame, text: str, folder: str, parts: int) -> str:
     """Trains the character models and stores log10 of the probability of each run's last byte by either; returns the table's folder."""
     counted = f"{folder}/windows"
-    _count_windows(texts, text).write.parquet(counted)
+    with small_batches(texts.sparkSession):
+        _count_windows(texts, text).write.parquet(counted)
     runs = texts.sparkSession.read.parquet(counted)
 
     def read(batch):
@@ -193,7 +196,8 @@ def judge_quality(texts: DataFrame, text: str = "text", language: str = "lang",
 
     fields = list(texts.select(*others).schema) + [T.StructField(c, T.LongType()) for c in _STATS] + [T.StructField("log_perplexity", T.DoubleType()), T.StructField("_half", T.LongType())]
     carried = [c for c in others if keep_text or c != text]
-    spoken.mapInArrow(measure, T.StructType(fields)).select(*carried, *_STATS, "log_perplexity", "_half").write.parquet(f"{folder}/measured")
+    with small_batches(spark):
+        spoken.mapInArrow(measure, T.StructType(fields)).select(*carried, *_STATS, "log_perplexity", "_half").write.parquet(f"{folder}/measured")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = spark.read.parquet(f"{folder}/measured").withColumns({"base_failed": failed, "_tongue": tongue})
 

@@ -7,7 +7,6 @@ inside their text, and most are repeats that a worker has met before.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from .textbytes import WHITE_SPACE, Block, span_codes, text_blocks
+from .worker_memory import kept
 
 #: Distinct parts that a worker remembers before it starts anew.
 REMEMBERED = 1_500_000
@@ -111,10 +111,9 @@ class Encoder:
         return pick(self.ids, begin, size), np.bincount(row, weights=size, minlength=block.rows).astype(np.int64)
 
 
-@functools.lru_cache(maxsize=4)
 def encoder(path: str) -> Encoder:
-    """One encoder for each worker and file."""
-    return Encoder(path)
+    """One encoder for each worker and file; later stages let it go."""
+    return kept(Encoder, path)
 
 
 def encoded(column: pa.Array, path: str, end: int | None = None) -> Iterator[tuple[int, list[np.ndarray]]]:
